@@ -27,7 +27,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import in_months, month_trunc
+from ..functions.dates import add_months, in_months, month_trunc
 from ..functions.scalars import euro
 from ..profiles import (
     CARD_IDENTITY,
@@ -57,12 +57,17 @@ class Scope:
     first: dt.date
     end: dt.date
     countries: tuple[str, ...]
+    months: tuple[dt.date, ...] | None = None  # when set, only these months of the span
+
+    def dates(self, column: Column) -> Column:
+        """Date predicate of the scope: one range, or an OR of month ranges (both push down)."""
+        if self.months is None:
+            return in_months(column, self.first, self.end)
+        return reduce(lambda a, b: a | b, [in_months(column, m, add_months(m, 1)) for m in self.months])
 
 
 def scoped_lines(line: DataFrame, scope: Scope) -> DataFrame:
-    return line.where(
-        F.col("country_key").isin(list(scope.countries)) & in_months(F.col("date_key"), scope.first, scope.end)
-    )
+    return line.where(F.col("country_key").isin(list(scope.countries)) & scope.dates(F.col("date_key")))
 
 
 def transaction_sums(lines: DataFrame, local_currency: bool = False) -> DataFrame:
@@ -121,7 +126,7 @@ def enriched_headers(
 ) -> DataFrame:
     rule_cols = sorted(set().union(*[p.rule_columns() for p in profiles]) - {"activity_type", "business_brand"})
     cols = TRX_KEY + ["activity_type", "business_brand", "card_key", "cust_id"] + rule_cols
-    scoped = header.where(in_months(F.col("date_key"), scope.first, scope.end)).select(*cols)
+    scoped = header.where(scope.dates(F.col("date_key"))).select(*cols)
     parts = []
     card_codes = [p.code for p in profiles if p.identity == CARD_IDENTITY]
     customer_codes = [p.code for p in profiles if p.identity == CUSTOMER_IDENTITY]

@@ -1,10 +1,13 @@
 """Monthly measures per chain label and per country total.
 
-Distinct transaction counts are computed without ``COUNT(DISTINCT)``: the facts
-are first reduced to one row per (transaction, label) — the facts are already
-hash-partitioned on the transaction key by the header join, so this needs no
-shuffle — and then counted.  Sums are additive, so the country total sums the
-chain rows instead of scanning the facts again.
+Chain rows and the country total need distinct transaction counts at both
+levels.  Rather than ``COUNT(DISTINCT)`` under grouping sets (which expands
+every fact row once per level and per distinct expression), the facts — already
+hash-partitioned on the transaction key by the header join — are reduced
+without any shuffle to one row per transaction holding its per-label parts (at
+most one per chain label) and its own total.  Exploding those parts feeds one
+aggregation over ``(Mois, Country, level, label)`` in which every transaction
+counts once per label and once in the total.
 """
 
 from __future__ import annotations
@@ -18,44 +21,54 @@ from ..schemas import TRX_KEY
 SUM_COLUMNS = ["rev", "carded_rev", "promo_rev", "qty", "carded_qty"]
 LOCAL_COLUMNS = ["amt", "carded_amt", "promo_amt"]
 
+CHAIN_LEVEL = 0
+TOTAL_LEVEL = 1
 
-def _sum_columns(df: DataFrame) -> list[str]:
+
+def sum_columns(df: DataFrame) -> list[str]:
     return SUM_COLUMNS + [c for c in LOCAL_COLUMNS if c in df.columns]
 
 
-def transaction_labels(facts: DataFrame) -> DataFrame:
-    """One row per (transaction, month, country, label)."""
-    sums = _sum_columns(facts)
-    return facts.groupBy(*TRX_KEY, "Mois", "Country", "label").agg(
+def measures(facts: DataFrame) -> DataFrame:
+    """Exact measures per (Mois, Country, level, label).
+
+    ``level`` is 0 for chain rows (``label`` may be NULL) and 1 for the country
+    total (``label`` NULL); ``trx`` and ``carded_trx`` count distinct transactions.
+    """
+    sums = sum_columns(facts)
+    per_label = facts.groupBy(*TRX_KEY, "Mois", "Country", "label").agg(
         *[F.sum(c).alias(c) for c in sums],
         F.bool_or("has_header").alias("has_header"),
         F.bool_or("carded_trx").alias("carded_trx"),
     )
 
+    def part(level: int, label):
+        return F.struct(
+            F.lit(level).alias("level"),
+            label.alias("label"),
+            *[F.col(c).alias(c) for c in sums],
+            F.col("has_header").alias("has_header"),
+            F.col("carded_trx").alias("carded_trx"),
+        )
 
-def chain_measures(trx_labels: DataFrame) -> DataFrame:
-    """Exact measures per (Mois, Country, label); the label may be NULL."""
-    sums = _sum_columns(trx_labels)
-    return trx_labels.groupBy("Mois", "Country", "label").agg(
+    per_trx = per_label.groupBy(*TRX_KEY, "Mois", "Country").agg(
+        F.collect_list(part(CHAIN_LEVEL, F.col("label"))).alias("parts"),
         *[F.sum(c).alias(c) for c in sums],
-        F.count_if("has_header").alias("trx"),
-        F.count_if("carded_trx").alias("carded_trx"),
-    )
-
-
-def total_measures(trx_labels: DataFrame, chain: DataFrame) -> DataFrame:
-    """Exact measures per (Mois, Country) over all labels; counts recomputed, not added."""
-    sums = _sum_columns(chain)
-    per_trx = trx_labels.groupBy(*TRX_KEY, "Mois", "Country").agg(
         F.bool_or("has_header").alias("has_header"),
         F.bool_or("carded_trx").alias("carded_trx"),
     )
-    counts = per_trx.groupBy("Mois", "Country").agg(
+    exploded = per_trx.select(
+        "Mois",
+        "Country",
+        F.explode(
+            F.concat(F.col("parts"), F.array(part(TOTAL_LEVEL, F.lit(None).cast("string"))))
+        ).alias("p"),
+    ).select("Mois", "Country", "p.*")
+    return exploded.groupBy("Mois", "Country", "level", "label").agg(
+        *[F.sum(c).alias(c) for c in sums],
         F.count_if("has_header").alias("trx"),
         F.count_if("carded_trx").alias("carded_trx"),
     )
-    totals = chain.groupBy("Mois", "Country").agg(*[F.sum(c).alias(c) for c in sums])
-    return totals.join(counts, ["Mois", "Country"])
 
 
 def shape_measures(df: DataFrame) -> DataFrame:

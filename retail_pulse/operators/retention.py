@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, months_between
+from .kpis import CHAIN_LEVEL, TOTAL_LEVEL
 
 WINDOW_MONTHS = 12
 HISTORY_MONTHS = 2 * WINDOW_MONTHS - 1  # months before M that the prior window reaches back
@@ -45,13 +46,25 @@ def member_months(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("in_member_set")).select("Country", "label", "member_id", "Mois")
 
 
-def activity_masks(members: DataFrame, base: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Per (Country, label, member_id) and per (Country, member_id): active-month bitmask."""
+def activity_masks(members: DataFrame, base: dt.date) -> DataFrame:
+    """Per (Country, member_id): active-month bitmasks per label (level 0) and overall (level 1).
+
+    The first aggregation reduces member rows to one mask per (country, label,
+    member) with map-side combining, so even the NULL member of anonymous sales
+    arrives as a handful of rows; the second gathers the few label masks of each
+    member and adds their union as the country-level entry.
+    """
     idx = month_index(F.col("Mois"), base)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), idx)
     chain = members.groupBy("Country", "label", "member_id").agg(F.bit_or(bit).alias("mask"))
-    total = chain.groupBy("Country", "member_id").agg(F.bit_or("mask").alias("mask"))
-    return chain, total
+    per_member = chain.groupBy("Country", "member_id").agg(
+        F.collect_list(F.struct(F.lit(CHAIN_LEVEL).alias("level"), F.col("label"), F.col("mask"))).alias("parts"),
+        F.bit_or("mask").alias("mask"),
+    )
+    total = F.struct(F.lit(TOTAL_LEVEL).alias("level"), F.lit(None).cast("string").alias("label"), F.col("mask"))
+    return per_member.select(
+        "Country", "member_id", F.explode(F.concat(F.col("parts"), F.array(total))).alias("p")
+    ).select("Country", "member_id", "p.level", "p.label", "p.mask")
 
 
 def _window_grid(report_months: Sequence[dt.date], base: dt.date) -> Column:
@@ -72,13 +85,15 @@ def _window_grid(report_months: Sequence[dt.date], base: dt.date) -> Column:
     return F.array(*cells)
 
 
-def window_flags(masks: DataFrame, keys: Sequence[str], report_months: Sequence[dt.date], base: dt.date) -> DataFrame:
-    """One row per (report month, keys, member) active in either window."""
+def window_flags(masks: DataFrame, report_months: Sequence[dt.date], base: dt.date) -> DataFrame:
+    """One row per (report month, Country, level, label, member) active in either window."""
     g = F.explode(_window_grid(report_months, base)).alias("g")
     mask = F.col("mask")
-    flagged = masks.select(*keys, "member_id", "mask", g).select(
+    flagged = masks.select("Country", "level", "label", "member_id", "mask", g).select(
         F.col("g.Mois").alias("Mois"),
-        *keys,
+        "Country",
+        "level",
+        "label",
         "member_id",
         (mask.bitwiseAND(F.col("g.now_bits")) != 0).alias("now"),
         (mask.bitwiseAND(F.col("g.cur_bits")) != 0).alias("cur"),
@@ -87,12 +102,12 @@ def window_flags(masks: DataFrame, keys: Sequence[str], report_months: Sequence[
     return flagged.where(F.col("cur") | F.col("prior"))
 
 
-def retention_counts(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Households, stable, gained and lost per (Mois, keys), with set semantics."""
+def retention_counts(flags: DataFrame) -> DataFrame:
+    """Households, stable, gained and lost per (Mois, Country, level, label)."""
     known = F.col("member_id").isNotNull()
     unknown = F.col("member_id").isNull()
     cur, prior, now = F.col("cur"), F.col("prior"), F.col("now")
-    agg = flags.groupBy("Mois", *keys).agg(
+    agg = flags.groupBy("Mois", "Country", "level", "label").agg(
         F.count_if(known & now).alias("households"),
         F.count_if(known & cur).alias("current_members"),
         F.count_if(known & prior).alias("prior_members"),
@@ -104,7 +119,9 @@ def retention_counts(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return agg.select(
         "Mois",
-        *keys,
+        "Country",
+        "level",
+        "label",
         "households",
         "current_members",
         "prior_members",
@@ -114,13 +131,16 @@ def retention_counts(flags: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def household_retention(facts: DataFrame, report_months: Sequence[dt.date]) -> tuple[DataFrame, DataFrame]:
-    """Chain-level (label may be NULL) and country-level household counts per report month."""
+def household_retention(facts: DataFrame, report_months: Sequence[dt.date]) -> DataFrame:
+    """Household counts per (Mois, Country, level, label) for each report month.
+
+    Level 0 rows are chain labels (a NULL label is a chain of its own); level 1
+    is the country.  Only (month, label) pairs with a member active in either
+    window have a row.
+    """
     base = history_base(report_months)
-    chain_masks, total_masks = activity_masks(member_months(facts), base)
-    chain = retention_counts(window_flags(chain_masks, ["Country", "label"], report_months, base), ["Country", "label"])
-    total = retention_counts(window_flags(total_masks, ["Country"], report_months, base), ["Country"])
-    return chain, total
+    masks = activity_masks(member_months(facts), base)
+    return retention_counts(window_flags(masks, report_months, base))
 
 
 def window_member_sets(facts: DataFrame, month: dt.date) -> DataFrame:

@@ -14,12 +14,12 @@ import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import add_months, month_range, to_month
+from ..functions.dates import add_months, month_range, months_between, to_month
 from ..operators.enrich import Scope, sales_facts
-from ..operators.kpis import chain_measures, loyalty_ratios, shape_measures, total_measures, transaction_labels
+from ..operators.kpis import TOTAL_LEVEL, loyalty_ratios, measures, shape_measures
 from ..operators.retention import HISTORY_MONTHS, household_retention
 from ..profiles import CountryProfile, resolve_profiles
 from ..schemas import REPORT_FIELDS, TOTAL_LABEL
@@ -32,11 +32,10 @@ DEFAULT_MONTH = dt.date(2024, 6, 1)
 class ReportParts:
     """Intermediate frames of one report plan, for the per-measure queries."""
 
-    facts: DataFrame
-    chain: DataFrame          # exact measures per (Mois, Country, label)
-    total: DataFrame          # exact measures per (Mois, Country)
-    chain_retention: DataFrame
-    total_retention: DataFrame
+    kpi_facts: DataFrame      # kept sales of the report months
+    member_facts: DataFrame   # kept sales of the report months and their 23-month history
+    measures: DataFrame       # exact measures per (Mois, Country, level, label)
+    retention: DataFrame      # households and retention per (Mois, Country, level, label)
 
 
 def build_parts(
@@ -47,14 +46,15 @@ def build_parts(
     local_currency: bool = False,
 ) -> ReportParts:
     months = sorted({to_month(m) for m in months})
-    scope = Scope(add_months(months[0], -HISTORY_MONTHS), add_months(months[-1], 1), tuple(p.code for p in profiles))
-    facts = sales_facts(sources, profiles, scope, mapping, local_currency)
-    report_facts = facts.where(F.col("Mois").isin(months))
-    trx_labels = transaction_labels(report_facts)
-    chain = chain_measures(trx_labels)
-    total = total_measures(trx_labels, chain)
-    chain_ret, total_ret = household_retention(facts, months)
-    return ReportParts(facts, chain, total, chain_ret, total_ret)
+    codes = tuple(p.code for p in profiles)
+    # Measures read only the report months (a plain date range, pushed into the
+    # scan); households read the 23 months of history before them as well.
+    contiguous = len(months) == months_between(months[-1], months[0]) + 1
+    kpi_scope = Scope(months[0], add_months(months[-1], 1), codes, None if contiguous else tuple(months))
+    member_scope = Scope(add_months(months[0], -HISTORY_MONTHS), add_months(months[-1], 1), codes)
+    kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency)
+    member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency)
+    return ReportParts(kpi_facts, member_facts, measures(kpi_facts), household_retention(member_facts, months))
 
 
 def project_report(df: DataFrame) -> DataFrame:
@@ -69,49 +69,43 @@ def project_report(df: DataFrame) -> DataFrame:
 RETENTION = ["nb_foyers_constants", "nb_foyers_gagnes", "nb_foyers_perdus"]
 
 
-def assemble(parts: ReportParts) -> DataFrame:
-    """Chain and total rows with households, retention and ratios, in report shape."""
-    cr = parts.chain_retention.select(
-        "Mois", "Country", F.col("label").alias("r_label"), "households", *RETENTION
-    )
-    tr = parts.total_retention.select(
-        "Mois", "Country",
-        F.col("households").alias("t_households"),
-        *[F.col(c).alias("t_" + c) for c in RETENTION],
-    )
-    chain = (
-        parts.chain.join(
-            cr,
-            (parts.chain["Mois"] == cr["Mois"])
-            & (parts.chain["Country"] == cr["Country"])
-            & parts.chain["label"].eqNullSafe(cr["r_label"]),
-            "left",
-        )
-        .drop(cr["Mois"], cr["Country"])
-        .join(tr, ["Mois", "Country"], "left")
-    )
-    unlabelled = F.col("label").isNull()
-    chain = chain.select(
-        "*",
-        F.coalesce(F.col("label"), F.lit(TOTAL_LABEL)).alias("Enseigne"),
+def attach_retention(measured: DataFrame, retention: DataFrame) -> DataFrame:
+    """Measures with households and retention, labelled for the report.
+
+    Chain rows take their label's retention and the total row the country's; a
+    chain row without a label is shown as a second Total Group with its own
+    measures and households but the country's retention.  Retention of a label
+    without sales in the month has no measure row and is dropped.
+    """
+    m, r = measured.alias("m"), retention.alias("r")
+    joined = m.join(
+        r,
+        (F.col("m.Mois") == F.col("r.Mois"))
+        & (F.col("m.Country") == F.col("r.Country"))
+        & (F.col("m.level") == F.col("r.level"))
+        & F.col("m.label").eqNullSafe(F.col("r.label")),
+        "left",
+    ).select("m.*", "r.households", *[F.col("r." + c) for c in RETENTION])
+    slice_ = Window.partitionBy("Mois", "Country")
+    is_total = F.col("level") == F.lit(TOTAL_LEVEL)
+    unlabelled = is_total | F.col("label").isNull()
+    return joined.select(
+        *[c for c in joined.columns if c not in RETENTION and c != "households"],
+        F.when(is_total, F.lit(TOTAL_LABEL)).otherwise(F.coalesce(F.col("label"), F.lit(TOTAL_LABEL))).alias(
+            "Enseigne"
+        ),
         F.coalesce(F.col("households"), F.lit(0)).alias("Nb_foyers"),
-        *[F.when(unlabelled, F.col("t_" + c)).otherwise(F.col(c)).alias("k_" + c) for c in RETENTION],
-    ).drop(*RETENTION).withColumnsRenamed({"k_" + c: c for c in RETENTION})
-    total = parts.total.join(tr, ["Mois", "Country"], "left").select(
-        "*",
-        F.lit(TOTAL_LABEL).alias("Enseigne"),
-        F.coalesce(F.col("t_households"), F.lit(0)).alias("Nb_foyers"),
-        *[F.col("t_" + c).alias(c) for c in RETENTION],
+        *[
+            F.when(unlabelled, F.max(F.when(is_total, F.col(c))).over(slice_)).otherwise(F.col(c)).alias(c)
+            for c in RETENTION
+        ],
     )
-    rows = project_intermediate(chain).unionByName(project_intermediate(total))
-    return project_report(loyalty_ratios(shape_measures(rows)))
 
 
-def project_intermediate(df: DataFrame) -> DataFrame:
-    keep = ["Mois", "Country", "Enseigne", "rev", "carded_rev", "promo_rev", "qty", "carded_qty",
-            "trx", "carded_trx", "Nb_foyers"] + RETENTION
-    keep += [c for c in ("amt", "carded_amt", "promo_amt") if c in df.columns]
-    return df.select(*keep)
+def assemble(parts: ReportParts) -> DataFrame:
+    """The 23-column report from the measures and the household counts."""
+    rows = attach_retention(parts.measures, parts.retention)
+    return project_report(loyalty_ratios(shape_measures(rows)))
 
 
 def report_for_months(
