@@ -49,12 +49,14 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
 
 
 def orphan_line_audit(lines: DataFrame, header: DataFrame) -> DataFrame:
-    """Per (month, country): lines without a header, their transactions and revenue."""
-    orphans = lines.join(header.select(*TRX_KEY).distinct(), TRX_KEY, "left_anti")
-    per_trx = orphans.groupBy(*TRX_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(euro()).alias("rev")
-    )
-    return per_trx.groupBy(month_trunc(F.col("date_key")).alias("month"), "country_key").agg(
+    """Per (month, country): lines without a header, their transactions and revenue.
+
+    Lines are first reduced to one row per transaction key (map-side combined),
+    so the anti-join against the headers shuffles transactions, not lines.
+    """
+    per_trx = lines.groupBy(*TRX_KEY).agg(F.count(F.lit(1)).alias("n"), F.sum(euro()).alias("rev"))
+    orphans = per_trx.join(header.select(*TRX_KEY), TRX_KEY, "left_anti")
+    return orphans.groupBy(month_trunc(F.col("date_key")).alias("month"), "country_key").agg(
         F.sum("n").cast("bigint").alias("orphan_lines"),
         F.count(F.lit(1)).cast("bigint").alias("orphan_transactions"),
         F.sum("rev").cast("double").alias("orphan_revenue"),
@@ -86,20 +88,33 @@ def unknown_site_audit(lines: DataFrame, site: DataFrame, store: DataFrame) -> D
 
 
 def duplicate_header_audit(header: DataFrame, lines: DataFrame) -> DataFrame:
-    """Transaction keys with several header rows, and the lines they multiply."""
-    exact = header.groupBy(*header.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_key = exact.groupBy(*TRX_KEY).agg(
-        F.sum("copies").cast("bigint").alias("header_rows"),
-        F.count(F.lit(1)).alias("variants"),
+    """Transaction keys with several header rows, and the lines they multiply.
+
+    One aggregation per key: the rows are all equal exactly when the smallest
+    and largest whole-row structs are equal.  The repeated keys are usually
+    few; their line counts are taken through a size-checked broadcast.
+    """
+    others = [c for c in header.columns if c not in TRX_KEY]
+    row = F.struct(*[F.col(c) for c in others])
+    per_key = header.groupBy(*TRX_KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("header_rows"),
         F.count_distinct("card_key").cast("bigint").alias("distinct_cards"),
+        F.min(row).alias("lo"),
+        F.max(row).alias("hi"),
     ).where(F.col("header_rows") >= 2)
-    line_counts = lines.groupBy(*TRX_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    out = per_key.join(line_counts, TRX_KEY, "left")
+    repeated = per_key.select(
+        *TRX_KEY, "header_rows", "distinct_cards", F.col("lo").eqNullSafe(F.col("hi")).alias("exact_copies")
+    )
+    keys = broadcast_if_bounded(repeated.select(*TRX_KEY))
+    line_counts = lines.select(*TRX_KEY).join(keys, TRX_KEY, "left_semi").groupBy(*TRX_KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines")
+    )
+    out = repeated.join(line_counts, TRX_KEY, "left")
     return out.select(
         *TRX_KEY,
         "header_rows",
         "distinct_cards",
-        (F.col("variants") == 1).alias("exact_copies"),
+        "exact_copies",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
     )
 
