@@ -58,7 +58,8 @@ def round_to_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_logic(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct header card key: sentinel flag, match flag and household."""
+    """Each distinct header card key: sentinel flag, match flag and household (one row per
+    distinct household of the card)."""
     keys = table(spark, source_dir, "trx_header").select("card_key").distinct()
     cards = table(spark, source_dir, "loyalty_card").select(
         "card_key", "account_key", F.lit(True).alias("matched")
@@ -69,7 +70,7 @@ def null_logic(spark: SparkSession, source_dir: str) -> DataFrame:
         (F.col("card_key") == F.lit(SENTINEL_CARD)).alias("is_sentinel"),
         F.coalesce(F.col("matched"), F.lit(False)).alias("matched"),
         scalars.card_member(F.col("card_key"), F.col("account_key")).alias("member_id"),
-    )
+    ).distinct()
 
 
 def like_match(spark: SparkSession, source_dir: str, pattern: str = "temp_data_%") -> DataFrame:
