@@ -62,7 +62,8 @@ def _writer(df: DataFrame):
 def ensure_report_table(spark: SparkSession, location: str, table_name: str | None = None) -> None:
     """Create the empty partitioned report dataset (and optionally a catalog table) if absent."""
     if not path_exists(spark, location):
-        _writer(spark.createDataFrame([], REPORT_SCHEMA)).mode("errorifexists").parquet(location)
+        empty = spark.range(0).select(*[F.lit(None).cast(dtype).alias(name) for name, dtype, _ in REPORT_FIELDS])
+        empty.write.partitionBy(*REPORT_PARTITION_COLUMNS).mode("errorifexists").parquet(location)
     if table_name is not None:
         database = table_name.split(".")[0] if "." in table_name else None
         if database:
@@ -112,7 +113,6 @@ def replace_slices(spark: SparkSession, staged: DataFrame, location: str) -> lis
     Loading the same rows twice gives the same table; empty ``staged`` rows
     change nothing.  Returns staged and loaded row counts per slice.
     """
-    ensure_report_table(spark, location)
     copy, copy_location = stage_rows(spark, staged)
     try:
         staged_counts = slice_counts(copy)
