@@ -92,3 +92,21 @@ def resolve_refresh_range(as_of, start=None, end=None, last_n: int | None = None
     else:
         months = last_complete_months(as_of, 1)
     return month_range(months[0], months[-1])
+
+
+def month_country_grid(spark, start, end, countries):
+    """(month, country) for every month of a validated inclusive range and every country.
+
+    The month list comes from ``sequence`` over the truncated bounds; the grid
+    is months times countries, a few hundred rows at most, built JVM-side.
+    """
+    from pyspark.sql import functions as F
+
+    months = month_range(start, end)
+    codes = list(dict.fromkeys(countries))
+    if not codes:
+        raise ValueError("no country requested")
+    grid = spark.range(1).select(
+        F.explode(F.sequence(F.lit(months[0]), F.lit(months[-1]), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    return grid.select("month", F.explode(F.array(*[F.lit(c) for c in codes])).alias("country"))

@@ -91,8 +91,9 @@ def duplicate_header_audit(header: DataFrame, lines: DataFrame) -> DataFrame:
     """Transaction keys with several header rows, and the lines they multiply.
 
     One aggregation per key: the rows are all equal exactly when the smallest
-    and largest whole-row structs are equal.  The repeated keys are usually
-    few; their line counts are taken through a size-checked broadcast.
+    and largest whole-row structs are equal.  Lines are first semi-joined to
+    the repeated keys, which adaptive execution broadcasts when their measured
+    size is small, so only the lines of repeated keys are counted.
     """
     others = [c for c in header.columns if c not in TRX_KEY]
     row = F.struct(*[F.col(c) for c in others])
@@ -105,8 +106,7 @@ def duplicate_header_audit(header: DataFrame, lines: DataFrame) -> DataFrame:
     repeated = per_key.select(
         *TRX_KEY, "header_rows", "distinct_cards", F.col("lo").eqNullSafe(F.col("hi")).alias("exact_copies")
     )
-    keys = broadcast_if_bounded(repeated.select(*TRX_KEY))
-    line_counts = lines.select(*TRX_KEY).join(keys, TRX_KEY, "left_semi").groupBy(*TRX_KEY).agg(
+    line_counts = lines.select(*TRX_KEY).join(repeated.select(*TRX_KEY), TRX_KEY, "left_semi").groupBy(*TRX_KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines")
     )
     out = repeated.join(line_counts, TRX_KEY, "left")

@@ -51,3 +51,14 @@ def test_refresh_range_choice():
     assert resolve_refresh_range("2025-01-10") == [dt.date(2024, 12, 1)]
     assert resolve_refresh_range("2025-01-10", "2024-02-01", "2024-03-01", last_n=3) == [
         dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
+
+
+def test_month_country_grid(spark):
+    from retail_pulse.functions.dates import month_country_grid
+
+    rows = month_country_grid(spark, "2024-11-20", "2025-02-03", ["ITA", "ESP", "ITA"]).collect()
+    assert sorted((r["month"], r["country"]) for r in rows) == sorted(
+        (dt.date(y, m, 1), c) for y, m in [(2024, 11), (2024, 12), (2025, 1), (2025, 2)] for c in ("ITA", "ESP")
+    )
+    with pytest.raises(ValueError):
+        month_country_grid(spark, "2024-01-01", "2023-01-01", ["ITA"])
