@@ -27,6 +27,9 @@ from ..sources.tables import SalesSources
 
 DEFAULT_MONTH = dt.date(2024, 6, 1)
 
+# Report months from which one shared fact pass beats two scoped passes.
+SHARED_FACTS_MIN_MONTHS = 6
+
 
 @dataclass
 class ReportParts:
@@ -44,7 +47,17 @@ def build_parts(
     profiles: Sequence[CountryProfile],
     mapping: Mapping[str, str] | None = None,
     local_currency: bool = False,
+    share_facts: bool | None = None,
 ) -> ReportParts:
+    """Facts, measures and household counts of the report months.
+
+    With few report months the measures scan only those months (pushed into
+    the Parquet scan) and the households their 23-month history as well.
+    From ``SHARED_FACTS_MIN_MONTHS`` months on, the report months are a large
+    part of the history, so the facts are computed once, checkpointed to the
+    shared checkpoint folder, and both branches read them (``share_facts``
+    forces either way).
+    """
     months = sorted({to_month(m) for m in months})
     codes = tuple(p.code for p in profiles)
     # Measures read only the report months (a plain date range, pushed into the
@@ -52,8 +65,13 @@ def build_parts(
     contiguous = len(months) == months_between(months[-1], months[0]) + 1
     kpi_scope = Scope(months[0], add_months(months[-1], 1), codes, None if contiguous else tuple(months))
     member_scope = Scope(add_months(months[0], -HISTORY_MONTHS), add_months(months[-1], 1), codes)
-    kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency)
     member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency)
+    span = months_between(months[-1], months[0]) + 1
+    if share_facts if share_facts is not None else span >= SHARED_FACTS_MIN_MONTHS:
+        member_facts = member_facts.checkpoint(eager=True)
+        kpi_facts = member_facts.where(F.col("Mois").isin(months))
+    else:
+        kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency)
     return ReportParts(kpi_facts, member_facts, measures(kpi_facts), household_retention(member_facts, months))
 
 
@@ -115,13 +133,14 @@ def report_for_months(
     profiles: Mapping[str, CountryProfile] | None = None,
     mapping: Mapping[str, str] | None = None,
     local_currency: bool = False,
+    share_facts: bool | None = None,
 ) -> DataFrame:
     """The report for every listed month and country, in one plan."""
     resolved = resolve_profiles(countries, profiles)
     months = list(months)
     if not months:
         raise ValueError("no report month")
-    return assemble(build_parts(sources, months, resolved, mapping, local_currency))
+    return assemble(build_parts(sources, months, resolved, mapping, local_currency, share_facts))
 
 
 def monthly_report(sources: SalesSources, month=DEFAULT_MONTH, country: str = "ITA", **kw) -> DataFrame:

@@ -32,8 +32,10 @@ def test_report_plan_has_no_python_and_pushes_dates(spark, sf0001):
 
 def test_fact_scans_do_not_grow_with_months(spark, sf0001):
     sources = SalesSources.load(spark, sf0001)
+    year = [dt.date(2023, m, 1) for m in range(1, 13)]
     one = _plan(report_for_months(sources, [dt.date(2024, 6, 1)], ["ITA", "ESP"]))
-    many = _plan(report_for_months(sources, [dt.date(2023, 1, 1) .replace(month=m) for m in range(1, 13)],
-                                   ["ITA", "ESP"]))
-    assert _scans(many, "trx_line") == _scans(one, "trx_line")
-    assert _scans(many, "trx_header") == _scans(one, "trx_header")
+    separate = _plan(report_for_months(sources, year, ["ITA", "ESP"], share_facts=False))
+    shared = _plan(report_for_months(sources, year, ["ITA", "ESP"], share_facts=True))
+    for table in ("trx_line", "trx_header"):
+        assert _scans(separate, table) == _scans(one, table)
+        assert _scans(shared, table) <= _scans(one, table)
