@@ -145,22 +145,32 @@ def enriched_headers(
     return merged.drop("card_key").withColumn("has_header", F.lit(True))
 
 
+def chain_dimension(sources: SalesSources) -> DataFrame:
+    """Site to chain of its main store, broadcast when its row count is within bounds."""
+    return broadcast_if_bounded(site_chains(sources.site, sources.store))
+
+
 def sales_facts(
     sources: SalesSources,
     profiles: Sequence[CountryProfile],
     scope: Scope,
     mapping: Mapping[str, str] | None = None,
     local_currency: bool = False,
+    dims: DataFrame | None = None,
 ) -> DataFrame:
     """Kept sales of the scope at (transaction, header, card) grain, with measures.
 
+    ``dims`` is the site-to-chain table (``site_chains``), size-checked for
+    broadcast; plans with several fact scopes pass one in to check it once.
+
     Columns: the transaction key, ``Mois``, ``Country``, ``label``, ``has_header``,
     ``carded_trx``, ``rev``, ``carded_rev``, ``promo_rev``, ``qty``, ``carded_qty``,
     ``member_id``, ``in_member_set`` (and unconverted sums when ``local_currency``).
     """
     mapping = DEFAULT_COUNTRY_MAPPING if mapping is None else mapping
     trx = transaction_sums(scoped_lines(sources.line, scope), local_currency)
-    dims = broadcast_if_bounded(site_chains(sources.site, sources.store))
+    if dims is None:
+        dims = chain_dimension(sources)
     trx = trx.join(dims.select("site_key", "country_key", "chain_type_key", "chain_type_desc"),
                    ["site_key", "country_key"])
     trx = trx.where(by_country(profiles, lambda p: p.chain_keep(), otherwise=False))

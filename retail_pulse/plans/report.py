@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_range, months_between, to_month
-from ..operators.enrich import Scope, sales_facts
+from ..operators.enrich import Scope, chain_dimension, sales_facts
 from ..operators.kpis import TOTAL_LEVEL, loyalty_ratios, measures, shape_measures
 from ..operators.retention import HISTORY_MONTHS, household_retention
 from ..profiles import CountryProfile, resolve_profiles
@@ -65,13 +65,14 @@ def build_parts(
     contiguous = len(months) == months_between(months[-1], months[0]) + 1
     kpi_scope = Scope(months[0], add_months(months[-1], 1), codes, None if contiguous else tuple(months))
     member_scope = Scope(add_months(months[0], -HISTORY_MONTHS), add_months(months[-1], 1), codes)
-    member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency)
+    dims = chain_dimension(sources)
+    member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency, dims)
     span = months_between(months[-1], months[0]) + 1
     if share_facts if share_facts is not None else span >= SHARED_FACTS_MIN_MONTHS:
         member_facts = member_facts.checkpoint(eager=True)
         kpi_facts = member_facts.where(F.col("Mois").isin(months))
     else:
-        kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency)
+        kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency, dims)
     return ReportParts(kpi_facts, member_facts, measures(kpi_facts), household_retention(member_facts, months))
 
 
