@@ -1,5 +1,5 @@
 -- Distinct (window, member, country, chain) of Italian loyalty households in the current
--- (July 2023 to June 2024) and prior (July 2022 to June 2023) windows, written from the
+-- (M-11 to M) and prior (M-23 to M-12) windows of month M, written from the
 -- definition: line-level joins, exclusions, matched non-sentinel cards only.
 WITH base AS (
     SELECT
@@ -16,10 +16,10 @@ WITH base AS (
     WHERE l.country_key = 'ITA'
       AND st.chain_type_key <> 'CAC'
       AND st.chain_type_desc NOT IN ('SUPECO', 'Galerie', 'AUTRES')
-      AND l.date_key >= DATE '2022-07-01' AND l.date_key < DATE '2024-07-01'
+      AND l.date_key >= DATE '{m_23}' AND l.date_key < DATE '{m1}'
       AND c.card_key <> '-1'
 )
 SELECT DISTINCT
-    CASE WHEN month >= DATE '2023-07-01' THEN 'current' ELSE 'prior' END AS "window",
+    CASE WHEN month >= DATE '{m_11}' THEN 'current' ELSE 'prior' END AS "window",
     account_key AS member_id, 'IT' AS Country, label AS Enseigne
 FROM base
