@@ -46,9 +46,27 @@ def like_match(column: Column, pattern: str) -> Column:
     return column.like(pattern)
 
 
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
 def age_hours(created_at: Column, as_of) -> Column:
-    """Whole hours from ``created_at`` to ``as_of``, truncated toward zero."""
-    return F.timestamp_diff("HOUR", created_at, F.lit(as_of).cast("timestamp"))
+    """Whole hours from ``created_at`` to ``as_of``, truncated toward zero.
+
+    Computed on epoch microseconds, so the session time zone plays no part.
+    """
+    elapsed = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(created_at)
+    return (elapsed / F.lit(MICROS_PER_HOUR)).cast("bigint")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def at_or_after_utc_midnight(ts: Column, day: Column) -> Column:
+    """``ts`` is at or after 00:00 UTC of the date ``day``."""
+    return F.unix_micros(ts) >= F.unix_date(day).cast("bigint") * F.lit(MICROS_PER_DAY)
 
 
 def euro(amount: str = "sal_amt_wtax", rate: str = "euro_rate") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_trunc
-from ..functions.scalars import euro
+from ..functions.scalars import at_or_after_utc_midnight, euro
 from ..profiles import SENTINEL_CARD
 from ..schemas import LINE_COLUMNS, TRX_KEY
 from .joins import broadcast_if_bounded
@@ -142,14 +142,15 @@ def card_integrity_audit(card: DataFrame, header: DataFrame) -> DataFrame:
     ).where(F.col("issue").isNotNull())
 
 
-def late_threshold(grace_days: int) -> F.Column:
-    """First instant of the month after the sale month plus the grace days (UTC)."""
-    return F.date_add(F.add_months(month_trunc(F.col("date_key")), 1), grace_days).cast("timestamp")
+def is_late(grace_days: int) -> F.Column:
+    """Landed at or after 00:00 UTC of the day ``grace_days`` after the sale month closed."""
+    closed = F.date_add(F.add_months(month_trunc(F.col("date_key")), 1), grace_days)
+    return at_or_after_utc_midnight(F.col("load_ts"), closed)
 
 
 def late_arrival_impact(lines: DataFrame, grace_days: int = 5) -> DataFrame:
     """Per (sale month, country): lines, late lines, late revenue and late share."""
-    late = F.col("load_ts") >= late_threshold(grace_days)
+    late = is_late(grace_days)
     agg = lines.groupBy(month_trunc(F.col("date_key")).alias("month"), "country_key").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_if(late).cast("bigint").alias("late_lines"),

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import month_trunc
-from ..functions.scalars import euro
-from ..operators.audits import late_threshold
+from ..functions.scalars import euro, utc_date
+from ..operators.audits import is_late
 from ..operators.joins import broadcast_if_bounded, site_chains
 from ..operators.operations import LARGE_QUERY_BYTES, SLOW_QUERY_SECONDS, flag_columns
 
@@ -125,9 +125,9 @@ LATE_LINE_KEYS = ["landing_day", "country_key", "month"]
 
 def late_line_aggregate(lines: DataFrame, grace_days: int = 5) -> DataFrame:
     """Late lines and their revenue per (landing day, country, sale month)."""
-    late = lines.where(F.col("load_ts") >= late_threshold(grace_days))
+    late = lines.where(is_late(grace_days))
     return late.groupBy(
-        F.to_date("load_ts").alias("landing_day"), "country_key", month_trunc(F.col("date_key")).alias("month")
+        utc_date(F.col("load_ts")).alias("landing_day"), "country_key", month_trunc(F.col("date_key")).alias("month")
     ).agg(
         F.count(F.lit(1)).cast("bigint").alias("late_lines"),
         F.sum(euro()).cast("double").alias("late_revenue"),
