@@ -141,12 +141,3 @@ def household_retention(facts: DataFrame, report_months: Sequence[dt.date]) -> D
     base = history_base(report_months)
     masks = activity_masks(member_months(facts), base)
     return retention_counts(window_flags(masks, report_months, base))
-
-
-def window_member_sets(facts: DataFrame, month: dt.date) -> DataFrame:
-    """Distinct (window, member_id, Country, label) of the current and prior windows of ``month``."""
-    lo_cur, lo_prior = add_months(month, -11), add_months(month, -23)
-    hi = add_months(month, 1)
-    m = member_months(facts).where((F.col("Mois") >= F.lit(lo_prior)) & (F.col("Mois") < F.lit(hi)))
-    window = F.when(F.col("Mois") >= F.lit(lo_cur), F.lit("current")).otherwise(F.lit("prior"))
-    return m.select(window.alias("window"), "member_id", "Country", F.col("label").alias("Enseigne")).distinct()
