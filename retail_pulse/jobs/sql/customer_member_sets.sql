@@ -1,0 +1,24 @@
+-- Distinct (window, member, country, chain) of Spanish customers in the current (M-11 to M) and
+-- prior (M-23 to M-12) windows of month M, written from the definition: line-level joins, brand
+-- and e-commerce exclusions, anonymous sales kept as a NULL member.
+WITH base AS (
+    SELECT
+        CAST(date_trunc('month', l.date_key) AS DATE) AS month,
+        CASE WHEN h.activity_type = 'ECM' THEN 'E-commerce' ELSE st.chain_type_desc END AS label,
+        h.cust_id
+    FROM trx_line l
+    LEFT JOIN trx_header h
+      ON l.country_key = h.country_key AND l.date_key = h.date_key AND l.site_key = h.site_key
+     AND l.trx_key = h.trx_key AND l.trx_type = h.trx_type AND l.rec_src = h.rec_src
+    JOIN site_dim s ON l.site_key = s.site_key AND l.country_key = s.country_key
+    JOIN store_dim st ON s.main_site_key = st.store_key AND s.country_key = st.country_key
+    WHERE l.country_key = 'ESP'
+      AND st.chain_type_key <> 'CAC'
+      AND NOT (lower(h.business_brand) = 'supeco')
+      AND NOT (h.activity_type = 'ECM' AND (h.business_brand = 'alcampo' AND h.activity_type = 'ECM'))
+      AND l.date_key >= DATE '{m_23}' AND l.date_key < DATE '{m1}'
+)
+SELECT DISTINCT
+    CASE WHEN month >= DATE '{m_11}' THEN 'current' ELSE 'prior' END AS "window",
+    cust_id AS member_id, 'SP' AS Country, label AS Enseigne
+FROM base
