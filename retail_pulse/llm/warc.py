@@ -174,7 +174,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                     rows, held = [], 0
                     for fields, block in records(stream):
                         rows.append(row(fields, block))
-                        held += len(rows[-1]["block"] or b"") + 200
+                        held += len(rows[-1].get("block", b"")) + 200
                         if held > 1 << 22:
                             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
                             rows, held = [], 0

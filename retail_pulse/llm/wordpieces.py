@@ -9,8 +9,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Pieces remembered per worker; beyond that the memory starts afresh.
-REMEMBERED = 1 << 19
-PIECES = re.compile(r"\s*\S+|\s+")
+REMEMBERED = 1 << 18
+# How byte-level vocabularies split a text of the characters that UNUSUAL leaves.
+PIECES = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+""")
+UNUSUAL = re.compile(r"[^\t\n\r -~À-ÿ]")
 
 
 @lru_cache(maxsize=4)
@@ -25,39 +27,36 @@ def tokenizer(path: str) -> Tokenizer:
 class PieceIds(dict):
     """Maps a piece of text to its token ids as bytes; unknown pieces are encoded when first met."""
 
-    def __init__(self, encode, prefix: str = ""):
-        self.encode, self.prefix = encode, prefix
+    def __init__(self, encode):
+        self.encode = encode
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[piece] = self.encode(self.prefix + piece)
+        ids = self[piece] = self.encode(piece)
         return ids
 
 
 class SpacedEncoder:
     """Token ids of whole texts under a byte-level vocabulary that keeps white space.
 
-    Such a vocabulary never joins a non-space with a following space, so a text can be cut before
-    every single space. Texts with runs of spaces are cut before each run of white space. A special
-    token swallows the rule about the spaces before it, so texts that hold one are encoded whole.
+    Such a vocabulary splits a text by PIECES before it merges anything, so each piece has its own ids.
+    Texts with special tokens, or with characters whose classes libraries may see differently, are
+    encoded whole.
     """
 
     def __init__(self, path: str, width: str = "<u4"):
         self.tokenizer, self.width = tokenizer(path), width
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.plain, self.spaced = PieceIds(self.whole), PieceIds(self.whole, " ")
+        self.pieces = PieceIds(self.whole)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
 
     def __call__(self, text: str) -> bytes:
-        if any(s in text for s in self.special):
+        if UNUSUAL.search(text) or any(s in text for s in self.special):
             return self.whole(text)
-        if "  " in text:
-            return b"".join(map(self.plain.__getitem__, PIECES.findall(text)))
-        first, *rest = text.split(" ")
-        return self.plain[first] + b"".join(map(self.spaced.__getitem__, rest))
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
 
 @lru_cache(maxsize=4)

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 import zlib
 
@@ -10,6 +11,7 @@ from tokenizers import Tokenizer
 
 from retail_pulse.llm import decontamination, lexicon, repeated_passages, simhash, token_records
 from retail_pulse.llm.common import tokenizer_file
+from retail_pulse.llm.wordpieces import SpacedEncoder
 
 WORD, BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -157,6 +159,16 @@ def test_token_records_round_trip(spark, tmp_path):
         list(token_records.records(stream))
 
 
+def test_spaced_encoder_equals_the_tokenizer():
+    path = tokenizer_file(BYTE)
+    encode, tokens, rng = SpacedEncoder(path), Tokenizer.from_file(path), random.Random(4)
+    letters = [*map(chr, range(0x250)), *" \n\t" * 99, *"ab1'!" * 40, *"漢é😀\u3000"]
+    texts = ["".join(rng.choices(letters, k=60)) for _ in range(3000)] + ["a " + c + " b" for c in letters]
+    texts += ["it's  we'll\n 'tis\n\n  x ", "word " * 30, "x<|endoftext|> y \n <|endoftext|>", " ", "", "a   b \n c"]
+    for text in texts:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokens.encode(text, add_special_tokens=False).ids, text
+
+
 def test_checksums_are_crc32c():
     assert token_records.crc32c([b"123456789", bytes(32), b"\xff" * 32]).tolist() == [0xE3069283, 0x8A9136AA, 0x62A8AB43]
     data = np.random.default_rng(1).bytes(3000)
