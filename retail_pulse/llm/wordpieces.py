@@ -37,6 +37,13 @@ class PieceIds(dict):
         return ids
 
 
+def byte_letters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies spell bytes: printable ones stand for themselves."""
+    own = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xAD)]
+    rest = [b for b in range(256) if b not in own]
+    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
 class SpacedEncoder:
     """Token ids of whole texts under a byte-level vocabulary that keeps white space.
 
@@ -48,7 +55,12 @@ class SpacedEncoder:
     def __init__(self, path: str, width: str = "<u4"):
         self.tokenizer, self.width = tokenizer(path), width
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = PieceIds(self.whole)
+        self.merger, self.letters = self.tokenizer.model, byte_letters()
+        self.pieces = PieceIds(self.piece)
+
+    def piece(self, text: str) -> bytes:
+        spelled = text.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.merger.tokenize(spelled)], self.width).tobytes()
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
