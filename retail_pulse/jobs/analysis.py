@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.dates import add_months, month_range, to_month
 from ..operators import analysis, churn, identity
 from ..operators.enrich import Scope, sales_facts
-from ..plans.report import assemble, build_parts, report_for_months
+from ..plans.report import assemble, build_parts, month_measures
 from ..profiles import resolve_profiles
+from ..session import checkpoint_dir
 from .common import DEFAULT_COUNTRIES, DEFAULT_MONTH, sources, table
 
 
 def chain_revenue_share(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
                         countries=DEFAULT_COUNTRIES) -> DataFrame:
     """Each chain's share of its country's revenue and cardholder revenue."""
-    report = report_for_months(sources(spark, source_dir), [to_month(month)], countries)
+    report = month_measures(sources(spark, source_dir), [to_month(month)], countries)
     return analysis.chain_revenue_share(report)
 
 
@@ -27,7 +28,7 @@ def year_over_year_kpis(spark: SparkSession, source_dir: str, month=DEFAULT_MONT
     """Revenue, transactions and households against the same month a year earlier."""
     m = to_month(month)
     prev = add_months(m, -12)
-    report = report_for_months(sources(spark, source_dir), [prev, m], countries)
+    report = month_measures(sources(spark, source_dir), [prev, m], countries, households=True)
     return analysis.year_over_year(report, m, prev)
 
 
@@ -77,5 +78,6 @@ def household_churn_model(spark: SparkSession, source_dir: str, month=DEFAULT_MO
     of being lost over the next 12 months (logistic regression trained on the
     window a year earlier, whose following year is observed)."""
     m = to_month(month)
+    checkpoint_dir(spark)
     monthly = household_member_months(spark, source_dir, m, countries).checkpoint(eager=True)
     return churn.score_households(monthly, m)

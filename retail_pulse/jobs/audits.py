@@ -22,8 +22,8 @@ def line_quarantine(spark: SparkSession, source_dir: str, target: str | None = N
     tagged = audits.with_quarantine_reasons(table(spark, source_dir, "trx_line"))
     status = F.when(F.col("reasons") == F.lit(""), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
     tagged.select("*", status.alias("status")).write.mode("errorifexists").partitionBy("status").parquet(location)
-    quarantined = spark.read.parquet(f"{location}/status={QUARANTINED}")
-    return quarantined.select(
+    validated = spark.read.schema(tagged.withColumn("status", status).schema).parquet(location)
+    return validated.where(F.col("status") == QUARANTINED).select(
         *LINE_COLUMNS, F.explode(F.split("reasons", ",")).alias("reason"), "reasons"
     )
 

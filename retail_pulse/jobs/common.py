@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sinks.report_table import SliceCount, partitioned_write, read_report, replace_slices
+from ..sinks.report_table import SliceCount, ensure_report_table, partitioned_write, read_report, replace_slices
 from ..session import work_dir
 from ..sources.tables import SalesSources, read_table
 
@@ -39,6 +39,7 @@ def slice_filter(slices: list[SliceCount]) -> Column:
 
 def load_report(spark: SparkSession, rows: DataFrame, location: str) -> tuple[DataFrame, list[SliceCount]]:
     """Replace the slices of ``rows`` in the report table; return those slices read back."""
+    ensure_report_table(spark, location)
     slices = replace_slices(spark, rows, location)
     return read_report(spark, location).where(slice_filter(slices)), slices
 

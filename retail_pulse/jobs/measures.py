@@ -1,8 +1,7 @@
 """Per-measure views of one month's report and the household retention sets.
 
-Each job builds the same report plan for one country and month and keeps the
-columns it is about; retention jobs read the household sets of the two
-12-month windows.
+Measures read the sales of their month alone; retention jobs read the household
+sets of the two 12-month windows.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import to_month
 from ..operators.kpis import TOTAL_LEVEL
 from ..operators.retention import activity_masks, history_base, member_months
-from ..plans.report import build_parts, report_for_months
+from ..plans.report import build_parts, month_measures, report_for_months
 from ..profiles import resolve_profiles
 from ..schemas import TOTAL_LABEL
 from .common import DEFAULT_MONTH, sources
@@ -25,9 +24,13 @@ def _report(spark, source_dir, month, country="ITA", **kw) -> DataFrame:
     return report_for_months(sources(spark, source_dir), [to_month(month)], [country], **kw)
 
 
+def _measures(spark, source_dir, month, country="ITA", **kw) -> DataFrame:
+    return month_measures(sources(spark, source_dir), [to_month(month)], [country], **kw)
+
+
 def chain_rollup(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """All base measures at chain level plus the country's Total Group row."""
-    return _report(spark, source_dir, month, country).select(
+    return _measures(spark, source_dir, month, country, households=True).select(
         *KEY, "CA_Tous_Clients", "CA_Porteurs", "CA_promo", "Nb_transactions_Tous_Clients",
         "Nb_transactions_porteurs", "Nb_foyers", "nb_articles", "nb_articles_porteur",
     )
@@ -35,58 +38,58 @@ def chain_rollup(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, coun
 
 def revenue_eur(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Euro revenue, each line at its own rate, per chain and total."""
-    return _report(spark, source_dir, month, country).select(*KEY, "CA_Tous_Clients")
+    return _measures(spark, source_dir, month, country).select(*KEY, "CA_Tous_Clients")
 
 
 def cardholder_revenue(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Revenue of carded lines per chain and total; NULL where there is none."""
-    return _report(spark, source_dir, month, country).select(*KEY, "CA_Porteurs")
+    return _measures(spark, source_dir, month, country).select(*KEY, "CA_Porteurs")
 
 
 def promo_revenue(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Promotional revenue per chain and total; NULL where there is none."""
-    return _report(spark, source_dir, month, country).select(*KEY, "CA_promo")
+    return _measures(spark, source_dir, month, country).select(*KEY, "CA_promo")
 
 
 def local_currency_revenue(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA",
                            local_currency: bool = False) -> DataFrame:
     """Unconverted revenue placeholders: NULL by default, unconverted sums when opted in."""
-    return _report(spark, source_dir, month, country, local_currency=local_currency).select(
+    return _measures(spark, source_dir, month, country, local_currency=local_currency).select(
         *KEY, "CA_Tous_Clients_local", "CA_Porteurs_local", "CA_promo_local"
     )
 
 
 def transaction_count(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Distinct transactions with a header, per chain and total."""
-    return _report(spark, source_dir, month, country).select(*KEY, "Nb_transactions_Tous_Clients")
+    return _measures(spark, source_dir, month, country).select(*KEY, "Nb_transactions_Tous_Clients")
 
 
 def cardholder_transaction_count(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
                                  country: str = "ITA") -> DataFrame:
     """Distinct transactions with a carded line, per chain and total."""
-    return _report(spark, source_dir, month, country).select(*KEY, "Nb_transactions_porteurs")
+    return _measures(spark, source_dir, month, country).select(*KEY, "Nb_transactions_porteurs")
 
 
 def household_count(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Distinct households buying, per chain and total."""
-    return _report(spark, source_dir, month, country).select(*KEY, "Nb_foyers")
+    return _measures(spark, source_dir, month, country, households=True).select(*KEY, "Nb_foyers")
 
 
 def article_counts(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Articles sold, all lines and carded lines, rounded half away from zero."""
-    return _report(spark, source_dir, month, country).select(*KEY, "nb_articles", "nb_articles_porteur")
+    return _measures(spark, source_dir, month, country).select(*KEY, "nb_articles", "nb_articles_porteur")
 
 
 def loyalty_ratios(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Card revenue share, card transaction share, visit frequency, average carded basket."""
-    return _report(spark, source_dir, month, country).select(
+    return _measures(spark, source_dir, month, country, households=True).select(
         *KEY, "Taux_CA_encarte", "Taux_transactions_encartees", "Frequence_porteurs", "Panier_moyen_Porteurs"
     )
 
 
 def total_label(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:
     """Chain rows and the country subtotal named Total Group; no month-only level."""
-    return _report(spark, source_dir, month, country).select(*KEY, "CA_Tous_Clients", "Nb_transactions_Tous_Clients")
+    return _measures(spark, source_dir, month, country).select(*KEY, "CA_Tous_Clients", "Nb_transactions_Tous_Clients")
 
 
 def report_projection(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, country: str = "ITA") -> DataFrame:

@@ -5,7 +5,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from ..sinks.report_table import path_exists
 from ..session import work_dir
 from ..streaming import monitors
 from .common import table
@@ -20,6 +22,13 @@ def _path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _result(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The result table's columns; a stream that found nothing wrote no table and has no rows."""
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(location).select(*StructType.fromDDL(schema).names)
+
+
 def streaming_chain_revenue(spark: SparkSession, source_dir: str, state_location: str | None = None) -> DataFrame:
     """Monthly revenue and lines per country and chain, kept up to date as lines land."""
     result, checkpoint = _locations(spark, state_location, "chain-revenue-stream")
@@ -28,7 +37,7 @@ def streaming_chain_revenue(spark: SparkSession, source_dir: str, state_location
         table(spark, source_dir, "store_dim"), result, checkpoint,
     )
     q.awaitTermination()
-    return spark.read.parquet(result).select("month", "country_key", "chain_type_desc", "revenue", "lines")
+    return _result(spark, result, "month date, country_key string, chain_type_desc string, revenue double, lines long")
 
 
 def streaming_late_line_monitor(spark: SparkSession, source_dir: str, state_location: str | None = None,
@@ -37,7 +46,7 @@ def streaming_late_line_monitor(spark: SparkSession, source_dir: str, state_loca
     result, checkpoint = _locations(spark, state_location, "late-line-stream")
     q = monitors.start_late_line_monitor(spark, _path(source_dir, "trx_line"), result, checkpoint, grace_days)
     q.awaitTermination()
-    return spark.read.parquet(result).select("landing_day", "country_key", "month", "late_lines", "late_revenue")
+    return _result(spark, result, "landing_day date, country_key string, month date, late_lines long, late_revenue double")
 
 
 def streaming_expensive_queries(spark: SparkSession, source_dir: str, state_location: str | None = None) -> DataFrame:

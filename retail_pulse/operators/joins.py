@@ -75,18 +75,21 @@ def join_headers(lines: DataFrame, header: DataFrame, columns: list[str] | None
 def join_cards(rows: DataFrame, card: DataFrame, sentinel: str = SENTINEL_CARD) -> DataFrame:
     """Left join on ``card_key`` alone, adding ``account_key``, ``card_country`` and ``card_matched``.
 
-    Rows carrying the sentinel card (often the most frequent key) are joined
-    against the few sentinel card rows by broadcast, so they never meet in one
-    shuffle partition; all other rows take a regular shuffle join.
+    Rows without a card, and those with the sentinel card, are often most of the
+    rows. They enter the shuffle under keys of their own that match nothing, so
+    they spread evenly; the few sentinel card rows are then joined by broadcast.
     """
     cards = card.select(
-        "card_key", "account_key", F.col("country_key").alias("card_country"),
-        F.lit(True).alias("card_matched"),
+        "card_key", "account_key", F.col("country_key").alias("card_country"), F.lit(True).alias("card_matched"))
+    key = F.col("card_key")
+    spread = F.concat(F.lit("no card "), F.xxhash64(*rows.columns).cast("string"))
+    keyed = rows.withColumn("own_key", F.when(key.isNull() | (key == F.lit(sentinel)), spread).otherwise(key))
+    named = cards.where(key != F.lit(sentinel)).withColumnRenamed("card_key", "own_key")
+    added = ["account_key", "card_country", "card_matched"]
+    few = cards.where(key == F.lit(sentinel)).withColumnsRenamed({c: f"sentinel_{c}" for c in added})
+    joined = keyed.join(named, "own_key", "left").join(broadcast_if_bounded(few), "card_key", "left")
+    return joined.select(
+        *rows.columns,
+        *[F.coalesce(c, f"sentinel_{c}").alias(c) for c in added[:2]],
+        F.coalesce("card_matched", "sentinel_card_matched", F.lit(False)).alias("card_matched"),
     )
-    regular = rows.where(F.col("card_key").isNull() | (F.col("card_key") != F.lit(sentinel)))
-    anonymous = rows.where(F.col("card_key") == F.lit(sentinel))
-    sentinel_cards = broadcast_if_bounded(cards.where(F.col("card_key") == F.lit(sentinel)))
-    joined = regular.join(cards, "card_key", "left").unionByName(
-        anonymous.join(sentinel_cards, "card_key", "left")
-    )
-    return joined.withColumn("card_matched", F.coalesce(F.col("card_matched"), F.lit(False)))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from ..functions.dates import add_months, months_between
 from .kpis import CHAIN_LEVEL, TOTAL_LEVEL
 
 WINDOW_MONTHS = 12
+MASK_MONTHS = 63  # bits of a long without its sign
 HISTORY_MONTHS = 2 * WINDOW_MONTHS - 1  # months before M that the prior window reaches back
 
 
@@ -72,8 +74,6 @@ def _window_grid(report_months: Sequence[dt.date], base: dt.date) -> Column:
     cells = []
     for m in report_months:
         r = months_between(m, base)
-        if r - HISTORY_MONTHS < 0 or r > 62:
-            raise ValueError("report month outside the mask range")
         cells.append(
             F.struct(
                 F.lit(m).alias("Mois"),
@@ -138,6 +138,12 @@ def household_retention(facts: DataFrame, report_months: Sequence[dt.date]) -> D
     is the country.  Only (month, label) pairs with a member active in either
     window have a row.
     """
-    base = history_base(report_months)
-    masks = activity_masks(member_months(facts), base)
-    return retention_counts(window_flags(masks, report_months, base))
+    members, months = member_months(facts), sorted(report_months)
+    parts = []
+    while months:
+        base = history_base(months)
+        fitting = [m for m in months if months_between(m, base) < MASK_MONTHS]
+        history = members.where(F.col("Mois").between(base, fitting[-1]))
+        parts.append(retention_counts(window_flags(activity_masks(history, base), fitting, base)))
+        months = months[len(fitting) :]
+    return reduce(DataFrame.unionByName, parts)

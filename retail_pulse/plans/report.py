@@ -27,9 +27,6 @@ from ..sources.tables import SalesSources
 
 DEFAULT_MONTH = dt.date(2024, 6, 1)
 
-# Report months from which one shared fact pass beats two scoped passes.
-SHARED_FACTS_MIN_MONTHS = 6
-
 
 @dataclass
 class ReportParts:
@@ -47,16 +44,14 @@ def build_parts(
     profiles: Sequence[CountryProfile],
     mapping: Mapping[str, str] | None = None,
     local_currency: bool = False,
-    share_facts: bool | None = None,
+    facts_folder: str | None = None,
 ) -> ReportParts:
     """Facts, measures and household counts of the report months.
 
-    With few report months the measures scan only those months (pushed into
-    the Parquet scan) and the households their 23-month history as well.
-    From ``SHARED_FACTS_MIN_MONTHS`` months on, the report months are a large
-    part of the history, so the facts are computed once, checkpointed to the
-    shared checkpoint folder, and both branches read them (``share_facts``
-    forces either way).
+    The measures scan only the report months (pushed into the Parquet scan), the
+    households their 23-month history as well. Over long ranges the two overlap
+    almost entirely: with ``facts_folder`` the facts are computed once, written
+    there by month, and both read them back. The folder belongs to the caller.
     """
     months = sorted({to_month(m) for m in months})
     codes = tuple(p.code for p in profiles)
@@ -67,9 +62,9 @@ def build_parts(
     member_scope = Scope(add_months(months[0], -HISTORY_MONTHS), add_months(months[-1], 1), codes)
     dims = chain_dimension(sources)
     member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency, dims)
-    span = months_between(months[-1], months[0]) + 1
-    if share_facts if share_facts is not None else span >= SHARED_FACTS_MIN_MONTHS:
-        member_facts = member_facts.checkpoint(eager=True)
+    if facts_folder:
+        member_facts.write.partitionBy("Mois").parquet(facts_folder)
+        member_facts = member_facts.sparkSession.read.schema(member_facts.schema).parquet(facts_folder)
         kpi_facts = member_facts.where(F.col("Mois").isin(months))
     else:
         kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency, dims)
@@ -134,14 +129,37 @@ def report_for_months(
     profiles: Mapping[str, CountryProfile] | None = None,
     mapping: Mapping[str, str] | None = None,
     local_currency: bool = False,
-    share_facts: bool | None = None,
+    facts_folder: str | None = None,
 ) -> DataFrame:
     """The report for every listed month and country, in one plan."""
     resolved = resolve_profiles(countries, profiles)
     months = list(months)
     if not months:
         raise ValueError("no report month")
-    return assemble(build_parts(sources, months, resolved, mapping, local_currency, share_facts))
+    return assemble(build_parts(sources, months, resolved, mapping, local_currency, facts_folder))
+
+
+def month_measures(
+    sources: SalesSources,
+    months: Iterable,
+    countries: Iterable[str] | None = None,
+    local_currency: bool = False,
+    households: bool = False,
+) -> DataFrame:
+    """The report without retention, from the sales of the report months alone.
+
+    Households are counted only on request; without them their columns are not meaningful.
+    """
+    resolved, months = resolve_profiles(countries), sorted({to_month(m) for m in months})
+    scope = Scope(months[0], add_months(months[-1], 1), tuple(p.code for p in resolved), tuple(months))
+    facts = sales_facts(sources, resolved, scope, None, local_currency, chain_dimension(sources))
+    measured = measures(facts)
+    if households:
+        rows = attach_retention(measured, household_retention(facts, months)).drop(*RETENTION)
+    else:
+        label = F.when(F.col("level") == TOTAL_LEVEL, F.lit(TOTAL_LABEL)).otherwise(F.coalesce("label", F.lit(TOTAL_LABEL)))
+        rows = measured.withColumns({"Enseigne": label, "Nb_foyers": F.lit(None).cast("long")})
+    return project_report(loyalty_ratios(shape_measures(rows)))
 
 
 def monthly_report(sources: SalesSources, month=DEFAULT_MONTH, country: str = "ITA", **kw) -> DataFrame:

@@ -138,18 +138,34 @@ def append_rows(staged: DataFrame, location: str) -> None:
     _writer(to_report_shape(staged)).mode("append").parquet(location)
 
 
+def _rewrite(spark: SparkSession, rows: DataFrame, location: str, slices: set[tuple[dt.date, str]]) -> None:
+    """Make ``rows`` the only rows of the given slices; every other slice stays as it is.
+
+    The rows are staged first and replace their partitions in one commit, so a load that fails leaves
+    the old rows readable. Slices without new rows are emptied last. The staged copy stays behind
+    after a failure.
+    """
+    copy, copy_location = stage_rows(spark, rows)
+    filled = set(slice_counts(copy))
+    if filled:
+        _writer(copy).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    nothing = spark.createDataFrame([], REPORT_SCHEMA).drop(*REPORT_PARTITION_COLUMNS)
+    for month, country in slices - filled:
+        nothing.write.mode("overwrite").parquet(f"{location}/Mois={month}/Country={country}")
+    remove_own_folder(spark, copy_location)
+
+
 def delete_where(spark: SparkSession, location: str, predicate) -> None:
     """Remove rows where ``predicate`` is TRUE; rows where it is FALSE or NULL stay.
 
-    Survivors are staged first and then written back with a full overwrite, so
-    partitions left empty disappear.
+    Only slices that hold such rows are rewritten.
     """
-    survivors = read_report(spark, location).where(~F.coalesce(predicate, F.lit(False)))
-    copy, copy_location = stage_rows(spark, survivors, "survivors")
-    try:
-        _writer(copy).mode("overwrite").parquet(location)
-    finally:
-        remove_own_folder(spark, copy_location)
+    table, doomed = read_report(spark, location), F.coalesce(predicate, F.lit(False))
+    touched = table.where(doomed).select(*REPORT_PARTITION_COLUMNS).distinct()
+    slices = {(r["Mois"], r["Country"]) for r in touched.collect()}
+    if slices:
+        survivors = table.where(~doomed).join(touched, REPORT_PARTITION_COLUMNS, "left_semi")
+        _rewrite(spark, survivors, location, slices)
 
 
 def write_query_result(
@@ -173,11 +189,8 @@ def write_query_result(
         raise ValueError(f"report table {location} is not empty")
     if write_disposition not in ("truncate", "empty"):
         raise ValueError(f"unknown write disposition {write_disposition!r}")
-    copy, copy_location = stage_rows(spark, rows)
-    try:
-        _writer(copy).mode("overwrite").parquet(location)
-    finally:
-        remove_own_folder(spark, copy_location)
+    ensure_report_table(spark, location)
+    _rewrite(spark, rows, location, set(slice_counts(read_report(spark, location))))
 
 
 def load_audit(
@@ -231,13 +244,17 @@ def stage_result(
     expiry and a description; returns the table name."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work_dir(spark, database)}'")
     name = f"{database}.{staging_table_name(country, month, suffix)}"
-    to_report_shape(rows).write.mode("overwrite").saveAsTable(name)
     expires = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=expiry_hours)
-    spark.sql(
-        f"ALTER TABLE {name} SET TBLPROPERTIES ("
-        f"'expiration_timestamp' = '{expires:%Y-%m-%dT%H:%M:%SZ}', "
-        f"'description' = 'Staged report rows for {country} {month:%Y-%m}')"
-    )
+    try:
+        to_report_shape(rows).write.mode("overwrite").saveAsTable(name)
+        spark.sql(
+            f"ALTER TABLE {name} SET TBLPROPERTIES ("
+            f"'expiration_timestamp' = '{expires:%Y-%m-%dT%H:%M:%SZ}', "
+            f"'description' = 'Staged report rows for {country} {month:%Y-%m}')"
+        )
+    except Exception:
+        drop_staging(spark, name)
+        raise
     return name
 
 

@@ -149,13 +149,14 @@ def start_expensive_queries(spark: SparkSession, query_log_path: str, result: st
     """Flag slow or large queries as their log rows arrive, once per job id.
 
     Repeated job ids are dropped with streaming deduplication state (one key per
-    query); the file sink's commit log makes each flagged row appear once even
+    flagged query); the file sink's commit log makes each flagged row appear once even
     across restarts.
     """
     log = table_stream(spark, query_log_path, max_files_per_trigger)
-    flagged = flag_columns(log.dropDuplicates(["job_id"]), slow_seconds, large_bytes)
+    flagged = flag_columns(log, slow_seconds, large_bytes)
     writer = (
         flagged.where(F.col("is_slow") | F.col("is_large"))
+        .dropDuplicates(["job_id"])
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", result)

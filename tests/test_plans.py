@@ -4,7 +4,9 @@ and the number of fact scans does not grow with the number of months."""
 import datetime as dt
 import re
 
-from retail_pulse.jobs import sales
+import pytest
+
+from retail_pulse.jobs import measures, operations, report, sales
 from retail_pulse.plans.report import report_for_months
 from retail_pulse.sources.tables import SalesSources
 
@@ -30,12 +32,28 @@ def test_report_plan_has_no_python_and_pushes_dates(spark, sf0001):
     assert "GreaterThanOrEqual(date_key" in plan
 
 
-def test_fact_scans_do_not_grow_with_months(spark, sf0001):
+def test_fact_scans_do_not_grow_with_months(spark, sf0001, scratch):
     sources = SalesSources.load(spark, sf0001)
     year = [dt.date(2023, m, 1) for m in range(1, 13)]
     one = _plan(report_for_months(sources, [dt.date(2024, 6, 1)], ["ITA", "ESP"]))
-    separate = _plan(report_for_months(sources, year, ["ITA", "ESP"], share_facts=False))
-    shared = _plan(report_for_months(sources, year, ["ITA", "ESP"], share_facts=True))
+    separate = _plan(report_for_months(sources, year, ["ITA", "ESP"]))
+    shared = _plan(report_for_months(sources, year, ["ITA", "ESP"], facts_folder=f"{scratch}/facts"))
     for table in ("trx_line", "trx_header"):
         assert _scans(separate, table) == _scans(one, table)
-        assert _scans(shared, table) <= _scans(one, table)
+        assert _scans(shared, table) == 0  # both branches read the stored facts
+
+
+@pytest.mark.parametrize("job", [measures.revenue_eur, measures.household_count, measures.loyalty_ratios, report.distinct_slices])
+def test_measures_read_their_month_only(spark, sf0001, job):
+    plan = _plan(job(spark, sf0001))
+    assert set(re.findall(r"GreaterThanOrEqual\(date_key,([\d-]+)\)", plan)) == {"2024-06-01"}
+
+
+def test_cards_are_joined_in_one_pass(spark, sf0001):
+    assert _scans(_plan(sales.member_identity(spark, sf0001)), "trx_line") == 1
+
+
+def test_only_flagged_queries_are_compared(spark, sf0001):
+    """The filter stands below the exchange that removes repeated log rows."""
+    plan = _plan(operations.flag_expensive_queries(spark, sf0001))
+    assert plan.index("Exchange hashpartitioning(job_id") < plan.index("execution_time_seconds", plan.index("Filter"))

@@ -73,6 +73,15 @@ def test_spain_by_hand(spark, tiny_dir):
         assert (r["nb_foyers_constants"], r["nb_foyers_gagnes"], r["nb_foyers_perdus"]) == (None, 2, None)
 
 
+def test_repeated_headers_multiply_sales_but_not_transactions(spark, tmp_path):
+    folder = tiny.write(spark, str(tmp_path), tiny.repeated_header_lines(), tiny.repeated_headers())
+    rows = {r["Enseigne"]: r for r in _rows(spark, folder, "ITA")}
+    for chain, revenue, transactions in (("Hyper", 57.0, 3), ("Total Group", 87.0, 4)):
+        assert rows[chain]["CA_Tous_Clients"] == pytest.approx(revenue + 3 * 8)
+        assert rows[chain]["Nb_transactions_Tous_Clients"] == transactions + 1
+        assert rows[chain]["Nb_foyers"] == 4  # the other card's household A5 as well
+
+
 def test_unknown_country_is_rejected(spark, tiny_dir):
     with pytest.raises(ValueError):
         report_for_months(SalesSources.load(spark, tiny_dir), [M], ["FRA"])

@@ -118,6 +118,16 @@ def stores():
     ]
 
 
+def repeated_header_lines():
+    """The lines with one more sale, whose header is there twice and once more with another card."""
+    return [*lines(), _line("ITA", JUNE, "0001", "R1", "8.00", "1.000", card="1")]
+
+
+def repeated_headers():
+    again = [_header("ITA", JUNE, "0001", "R1", card=c) for c in ("C1", "C1", "C5")]
+    return [*headers(), *again]
+
+
 def write(spark, folder: str, line_rows=None, header_rows=None) -> str:
     """Write the tiny tables as ``<folder>/<name>.parquet``; returns ``folder``."""
     tables = {
