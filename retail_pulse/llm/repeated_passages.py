@@ -14,7 +14,9 @@ the corpus far enough to see which share their first LENGTH bytes. The sort is b
 
 Most samples never need a rank: one that occurs once has no repeat, and one whose whole surroundings
 occur earlier is a repeat as it stands. Repeats within one batch of documents are settled before the
-shuffle, so a passage in millions of copies reaches its bucket only once per batch.
+shuffle, so a passage in millions of copies reaches its bucket only once per batch. Where more than
+CROWD different surroundings share a sampled string, as at the edges of a very common passage, their
+strings of LENGTH bytes are dealt out one by one instead, each to a bucket of its own.
 
 Null and empty texts have nothing to remove. Rows that share a doc_id must be copies and count as one
 document; rows without a doc_id are left as they are. An empty table gives an empty result.
@@ -36,8 +38,8 @@ from .common import map_batches, staged, texts
 LENGTH, GRAM = 100, 32
 # Bytes before a sampled position that a repeated string can reach back.
 REACH = LENGTH - GRAM
-# Surroundings ranked at a time.
-BLOCK = 1 << 16
+# Surroundings ranked at a time, which is also the most that one sampled string may gather.
+CROWD = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 RANDOM = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -157,18 +159,32 @@ def sorted_out(positions: DataFrame) -> DataFrame:
     return dealt.mapInArrow(work, "doc_id long, at int, gram long")
 
 
+def short_hash(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
+
+
 def surroundings(asked: DataFrame) -> DataFrame:
-    """The text before and after each disputed position, cut at the reach of a repeat."""
+    """The text before and after each disputed position, cut at the reach of a repeat.
+
+    Crowded positions give a row for every string around them instead. Strings that an earlier document
+    of the batch has are settled: their ``before`` is null and they spread evenly over the tasks.
+    """
 
     def work(batch: pa.RecordBatch) -> dict:
-        out = {"gram": [], "doc_id": [], "at": [], "before": [], "after": []}
-        for doc, text, asks in zip(batch["doc_id"].to_pylist(), texts(batch["text"]), batch["asked"].to_pylist()):
-            data = text.encode() if asks else b""
-            for ask in asks or ():
-                at = ask["at"]
-                for name, value in zip(out, (ask["gram"], doc, at, data[max(0, at - REACH) : at], data[at : at + LENGTH])):
-                    out[name].append(value)
-        return out
+        rows, seen = [], {}
+        asked = [r for r in zip(batch["doc_id"].to_pylist(), texts(batch["text"]), batch["asked"].to_pylist()) if r[2]]
+        for doc, text, asks in sorted(asked, key=lambda r: r[0]):
+            data = text.encode()
+            for at, gram in sorted((a["at"], a["gram"]) for a in asks if not a["crowded"]):
+                rows.append((gram, doc, at, data[max(0, at - REACH) : at], data[at : at + LENGTH]))
+            starts = {s for a in asks if a["crowded"] for s in range(max(0, a["at"] - REACH), min(a["at"], len(data) - LENGTH) + 1)}
+            for at in sorted(starts):
+                part = data[at : at + LENGTH]
+                if seen.setdefault(part, (doc, at)) == (doc, at):
+                    rows.append((short_hash(part), doc, at, b"", part))
+                else:
+                    rows.append((short_hash(b"%d %d" % (doc, at)), doc, at, None, b""))
+        return dict(zip(("gram", "doc_id", "at", "before", "after"), zip(*rows) if rows else [()] * 5))
 
     return map_batches(asked, work, "gram long, doc_id long, at int, before binary, after binary")
 
@@ -215,12 +231,16 @@ def repeated_reach(gram: np.ndarray, doc: np.ndarray, at: np.ndarray, before: li
     return far, near
 
 
-def ranked(disputed: DataFrame) -> DataFrame:
+def ranked(disputed: DataFrame, crowd: int) -> DataFrame:
     """Byte ranges (doc_id, low, high) of repeats around disputed positions, one bucket after the other."""
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         gram, doc, at = (rows[c].to_numpy() for c in ("gram", "doc_id", "at"))
-        far, near = repeated_reach(gram, doc, at, rows["before"].to_pylist(), rows["after"].to_pylist())
+        far, near = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
+        open_ = np.flatnonzero(rows["before"].is_valid().to_numpy())
+        if len(open_):
+            ranked = rows.take(open_)
+            far[open_], near[open_] = repeated_reach(gram[open_], doc[open_], at[open_], ranked["before"].to_pylist(), ranked["after"].to_pylist())
         found = far >= 0
         return pa.RecordBatch.from_pydict({"doc_id": doc[found], "low": (at - far)[found].astype(np.int32), "high": (at - near + LENGTH)[found].astype(np.int32)})
 
@@ -230,23 +250,29 @@ def ranked(disputed: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])])
-            if len(held) >= BLOCK and (last := int(np.flatnonzero(run_starts(held["gram"].to_numpy()))[-1])):
+            if len(held) > crowd and (last := int(np.flatnonzero(run_starts(held["gram"].to_numpy()))[-1])):
                 yield settle(held.slice(0, last))
                 held = held.slice(last)
+            elif len(held) > crowd:  # so many are equal strings, and the first stands for all
+                yield settle(held)
+                held = held.slice(0, 1)
         if held:
             yield settle(held)
 
     return disputed.repartition("gram").sortWithinPartitions("gram", "doc_id", "at").mapInArrow(work, "doc_id long, low int, high int")
 
 
-def with_repeats(docs: DataFrame) -> DataFrame:
+def with_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """The documents with ``repeats``: byte ranges, possibly overlapping and reaching over the text's ends."""
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     found = staged(sorted_out(sampled_positions(docs)), "sampled-repeats")
-    asks = found.where("gram is not null").groupBy("doc_id").agg(F.collect_list(F.struct("at", "gram")).alias("asked"))
+    open_ = found.where("gram is not null")
+    crowds = open_.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("gram", F.lit(True).alias("crowded"))
+    asks = open_.join(crowds, "gram", "left").groupBy("doc_id").agg(
+        F.collect_list(F.struct("at", "gram", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("asked"))
     disputed = surroundings(docs.select("doc_id", "text").join(asks, "doc_id", "left"))
     whole = found.where("gram is null").select("doc_id", (F.col("at") - REACH).alias("low"), (F.col("at") + LENGTH).alias("high"))
-    ranges = whole.unionByName(ranked(disputed)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("repeats"))
+    ranges = whole.unionByName(ranked(disputed, crowd)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("repeats"))
     return docs.join(ranges, "doc_id", "left")
 
 
@@ -261,7 +287,7 @@ def kept_text(text: bytes, ranges: list[dict] | None) -> tuple[bytes, int]:
     return np.frombuffer(text, np.uint8)[~inside].tobytes(), int(run_starts(inside)[inside].sum())
 
 
-def removal_digests(docs: DataFrame) -> DataFrame:
+def removal_digests(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (removed runs) and SHA-256 of the bytes kept."""
 
     def work(batch: pa.RecordBatch) -> dict:
@@ -273,7 +299,7 @@ def removal_digests(docs: DataFrame) -> DataFrame:
                 out[name].append(value)
         return out
 
-    return map_batches(with_repeats(docs.select("doc_id", "text")), work,
+    return map_batches(with_repeats(docs.select("doc_id", "text"), crowd), work,
                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

@@ -199,10 +199,15 @@ def plain_removal(rows, length=100):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_removed_passages_equal_exhaustive_search(spark, seed):
+@pytest.mark.parametrize("seed, crowd", [(1, 1 << 16), (2, 1 << 16), (1, 2), (2, 5)])
+def test_removed_passages_equal_exhaustive_search(spark, seed, crowd):
     rows = documents(seed)
-    found = by_id(repeated_passages.removal_digests(frame(spark, rows)))
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10000 if crowd > 5 else 4)  # runs go over several batches
+    try:
+        found = by_id(repeated_passages.removal_digests(frame(spark, rows), crowd))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     expected = plain_removal(rows)
     assert sum(r["n_spans"] > 0 for r in expected.values()) > 10
     assert found == expected
