@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import mmap
 import os
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -27,12 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_dir
-from .common import NewFile, map_batches, texts
-from .wordpieces import PieceIds, tokenizer
+from .common import NewFile, map_batches, staged, texts
+from .importance_resampling import kth_largest
+from .wordpieces import UNUSUAL, PieceIds, byte_letters, tokenizer
 
 # Words in the lexicon and the longest of them; both bound what the driver gathers.
 WORDS, LONGEST = 1 << 16, 64
 HEADER = 4
+# How lower-case vocabularies with word ends split a word of the characters that UNUSUAL leaves.
+WORD_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 
 def split_words(text: str) -> list[str]:
@@ -40,7 +44,10 @@ def split_words(text: str) -> list[str]:
 
 
 def frequent_words(docs: DataFrame, words: int = WORDS) -> list[str]:
-    """The most frequent words of the whole corpus, in byte order; ties go to the smaller word."""
+    """The most frequent words of the whole corpus, at most ``words``, in byte order.
+
+    Words tied at the end of the list are left out together.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -58,8 +65,9 @@ def frequent_words(docs: DataFrame, words: int = WORDS) -> list[str]:
         yield flush()
 
     counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(words)
-    return sorted((r["word"] for r in top.select("word").collect()), key=str.encode)
+    counts = staged(counts.where("n > 1"), "word-counts")
+    least = kth_largest(counts, "n", words + 1) if counts.count() > words else 0
+    return sorted((r["word"] for r in counts.where(F.col("n") > least).select("word").collect()), key=str.encode)
 
 
 def compile_lexicon(words: list[str], ids: list[bytes]) -> bytes:
@@ -141,11 +149,20 @@ class LexiconEncoder:
 
     def __init__(self, vocabulary: str, lexicon: str):
         self.tokenizer, self.lexicon = tokenizer(vocabulary), Lexicon(lexicon)
+        self.merger, self.letters = self.tokenizer.model, byte_letters()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = PieceIds(self.word)
 
     def word(self, word: str) -> bytes:
         found = self.lexicon.get(word)
-        return encode_word(self.tokenizer, word) if found is None else found
+        return self.merged(word) if found is None else found
+
+    def merged(self, word: str) -> bytes:
+        """The tokenizer's own merges; for Latin letters its model is enough, for others it runs in full."""
+        if UNUSUAL.search(word) or any(s in word for s in self.special):
+            return encode_word(self.tokenizer, word)
+        pieces = (p.encode().decode("latin-1").translate(self.letters) for p in WORD_PIECES.findall(word.lower()))
+        return np.array([t.id for p in pieces for t in self.merger.tokenize(p)], "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, split_words(text)))

@@ -139,6 +139,14 @@ def test_lexicon_holds_its_words_and_no_others(tmp_path):
     assert len(book.final) < len({w.encode()[:i] for w in words for i in range(len(w.encode()) + 1)})  # suffixes are shared
 
 
+def test_new_words_are_merged_like_the_tokenizer_does(tmp_path):
+    (tmp_path / "none").write_bytes(lexicon.compile_lexicon([], []))
+    encode, tokens, rng = lexicon.LexiconEncoder(tokenizer_file(WORD), str(tmp_path / "none")), Tokenizer.from_file(tokenizer_file(WORD)), random.Random(9)
+    letters = [*map(chr, range(1, 0x250)), *"abcdefgh'ST1!_" * 40, *" \n\t" * 30, *"漢é😀\u3000\u0301"]
+    for text in ["".join(rng.choices(letters, k=50)) for _ in range(3000)] + ["WE'LL!! don't", "x<|endoftext|>y", ""] + letters:
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokens.encode(text, add_special_tokens=False).ids, text
+
+
 def test_token_records_round_trip(spark, tmp_path):
     vocabulary, rows = tokenizer_file(BYTE), sorted(documents())
     tokens, width = Tokenizer.from_file(vocabulary), token_records.id_width(vocabulary)
