@@ -5,9 +5,10 @@ target, and one of the whole raw corpus. A document's log weight is the log rati
 probabilities under the two. Adding Gumbel noise to the log weights and keeping the k largest draws k
 documents without replacement, in proportion to their weights.
 
-The models are counted over all documents; each task adds up its own n-grams first, so that what
-reaches the driver is two rows of ``buckets`` numbers whatever the corpus. The k-th largest key is found
-by counting keys per range, not by sorting.
+The corpus's model is counted over all documents, the target's over at most ``EXAMPLES`` labelled good ones,
+so that their ids can be sent to every task and no text is shuffled. Each task adds up its own n-grams first;
+what reaches the driver is two rows of ``buckets`` numbers whatever the corpus. The k-th largest key is
+found by counting keys per range, not by sorting.
 
 Null and empty texts have log weight zero. The noise depends on the document's id and the seed alone,
 so a run can be repeated; repeated rows are drawn together or not at all. Without labelled good
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from .common import map_batches, staged, texts
 
 BUCKETS = 1 << 14
+# Labelled good documents that fit the target's model: tens of words for each of its buckets and more.
+EXAMPLES = 20_000
 
 
 class WordHashes(dict):
@@ -69,10 +72,17 @@ def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> dict[bool, np.ndar
     return found
 
 
-def log_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+def target_ids(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> DataFrame:
+    """good_id: the documents labelled good and not toxic; beyond ``examples``, an even draw by the hash of the id."""
+    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long"))
+    present = docs.select("doc_id").join(good, "doc_id", "left_semi").distinct()
+    return present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples).select(F.col("doc_id").alias("good_id"))
+
+
+def log_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS, examples: int = EXAMPLES) -> DataFrame:
     """doc_id and log_weight: how much likelier the text is under the target's model than under the corpus's."""
-    good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("good_id")).distinct()
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    good = F.broadcast(target_ids(docs, labels, examples))
     marked = docs.join(good, F.col("doc_id") == F.col("good_id"), "left").select("text", F.col("good_id").isNotNull().alias("target"))
     counts = bucket_counts(marked, buckets)
     if not counts[True].any():

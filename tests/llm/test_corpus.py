@@ -180,6 +180,16 @@ def test_resampling_prefers_the_target(spark):
     assert importance_resampling.resample(docs.limit(0), labels).count() == 0
 
 
+def test_the_target_model_takes_a_bounded_number_of_present_examples(spark):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    rows = [(i, int(i % 2 == 0), int(i % 10 == 0)) for i in range(150)] + [(2, 1, 0), (None, 1, 0)]
+    labels = spark.createDataFrame(rows, "doc_id long, quality int, toxic int")
+    good = {i for i in range(100) if i % 2 == 0 and i % 10}
+    assert {r.good_id for r in importance_resampling.target_ids(docs, labels).collect()} == good
+    few = [r.good_id for r in importance_resampling.target_ids(docs, labels, 7).collect()]
+    assert len(few) == len(set(few)) == 7 and set(few) <= good
+
+
 def test_kth_largest(spark):
     rng = random.Random(8)
     values = [rng.choice([rng.gauss(0, 1), 3.5, -1e9]) for _ in range(500)]
