@@ -4,16 +4,20 @@ approximate households, basket quantiles, identity groups and churn scores."""
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_range, to_month
-from ..operators import analysis, churn, identity
+from ..operators import analysis, churn, households, identity
 from ..operators.enrich import Scope, sales_facts
-from ..plans.report import assemble, build_parts, month_measures
-from ..profiles import resolve_profiles
+from ..plans.report import assemble, attach_retention, build_parts, month_measures
+from ..profiles import SPAIN, SPAIN_CHANNEL_RULES, resolve_profiles
 from ..session import checkpoint_dir
 from .common import DEFAULT_COUNTRIES, DEFAULT_MONTH, sources, table
+from .report import backfill_report
 
 
 def chain_revenue_share(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
@@ -35,8 +39,9 @@ def year_over_year_kpis(spark: SparkSession, source_dir: str, month=DEFAULT_MONT
 def report_consistency_check(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
                              countries=DEFAULT_COUNTRIES) -> DataFrame:
     """Per country: chains add up to the total; retention classes add up to active households."""
-    parts = build_parts(sources(spark, source_dir), [to_month(month)], resolve_profiles(countries))
-    return analysis.consistency_check(assemble(parts), parts.retention)
+    m = to_month(month)
+    parts = build_parts(sources(spark, source_dir), [m], resolve_profiles(countries))
+    return analysis.consistency_check(assemble(parts), households.window_members(parts.member_facts, m))
 
 
 def approx_household_count(spark: SparkSession, source_dir: str, start="2022-01-01", end="2024-12-01",
@@ -81,3 +86,40 @@ def household_churn_model(spark: SparkSession, source_dir: str, month=DEFAULT_MO
     checkpoint_dir(spark)
     monthly = household_member_months(spark, source_dir, m, countries).checkpoint(eager=True)
     return churn.score_households(monthly, m)
+
+
+def retention_revenue_bridge(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
+                             countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """How stable, gained and lost households explain the change in household revenue
+    between the two 12-month windows, per chain and country."""
+    m = to_month(month)
+    profiles = resolve_profiles(countries)
+    scope = Scope(add_months(m, -23), add_months(m, 1), tuple(p.code for p in profiles))
+    return households.retention_revenue_bridge(sales_facts(sources(spark, source_dir), profiles, scope), m)
+
+
+def household_cohort_retention(spark: SparkSession, source_dir: str, countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Households by month of first purchase: how many still buy, and for how much, in each later month."""
+    profiles = resolve_profiles(countries)
+    every_sale = Scope(None, None, tuple(p.code for p in profiles))
+    return households.cohort_retention(sales_facts(sources(spark, source_dir), profiles, every_sale))
+
+
+ECOMMERCE_RULE_SETS = {"none": (), "brand": SPAIN.ecommerce_rules, "channel": SPAIN_CHANNEL_RULES}
+
+
+def ecommerce_rule_impact(spark: SparkSession, source_dir: str, start="2022-01-01", end="2024-12-01") -> DataFrame:
+    """Spain's monthly totals without e-commerce exclusions and under either set of them."""
+    found, months = sources(spark, source_dir), month_range(start, end)
+    totals = []
+    for name, rules in ECOMMERCE_RULE_SETS.items():
+        parts = build_parts(found, months, [replace(SPAIN, ecommerce_rules=rules)])
+        totals.append(analysis.rule_set_totals(attach_retention(parts.measures, parts.retention), name))
+    return reduce(DataFrame.unionByName, totals)
+
+
+def report_archive_drift(spark: SparkSession, source_dir: str, start="2023-01-01", end="2024-12-01") -> DataFrame:
+    """Freshly computed report rows against the archived ones, measure by measure, to size a reload."""
+    months = month_range(start, end)
+    archived = table(spark, source_dir, "report_archive").where(F.col("Mois").between(months[0], months[-1]))
+    return analysis.archive_drift(backfill_report(spark, source_dir, start, end), archived)

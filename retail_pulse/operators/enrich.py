@@ -52,15 +52,17 @@ _WEIGHT = "decimal(9,0)"
 
 @dataclass(frozen=True)
 class Scope:
-    """Sales months read by a plan: ``first`` inclusive to ``end`` exclusive."""
+    """Sales months read by a plan: ``first`` inclusive to ``end`` exclusive; no ``first`` means all sales."""
 
-    first: dt.date
-    end: dt.date
+    first: dt.date | None
+    end: dt.date | None
     countries: tuple[str, ...]
     months: tuple[dt.date, ...] | None = None  # when set, only these months of the span
 
     def dates(self, column: Column) -> Column:
         """Date predicate of the scope: one range, or an OR of month ranges (both push down)."""
+        if self.first is None:
+            return column.isNotNull()
         if self.months is None:
             return in_months(column, self.first, self.end)
         return reduce(lambda a, b: a | b, [in_months(column, m, add_months(m, 1)) for m in self.months])

@@ -59,22 +59,41 @@ def _writer(df: DataFrame):
     return laid_out.write.partitionBy(*REPORT_PARTITION_COLUMNS)
 
 
-def ensure_report_table(spark: SparkSession, location: str, table_name: str | None = None) -> None:
-    """Create the empty partitioned report dataset (and optionally a catalog table) if absent."""
+def ensure_report_table(spark: SparkSession, location: str) -> None:
+    """Create the empty partitioned report dataset if absent."""
     if not path_exists(spark, location):
         empty = spark.range(0).select(*[F.lit(None).cast(dtype).alias(name) for name, dtype, _ in REPORT_FIELDS])
         empty.write.partitionBy(*REPORT_PARTITION_COLUMNS).mode("errorifexists").parquet(location)
-    if table_name is not None:
-        database = table_name.split(".")[0] if "." in table_name else None
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        cols = ",\n  ".join(
-            f"{name} {dtype.simpleString()} COMMENT '{doc}'" for name, dtype, doc in REPORT_FIELDS
-        )
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table_name} (\n  {cols}\n) USING parquet "
-            f"PARTITIONED BY ({', '.join(REPORT_PARTITION_COLUMNS)}) LOCATION '{location}'"
-        )
+
+
+def ensure_named_table(spark: SparkSession, name: str, location: str | None = None) -> bool:
+    """Create the report table ``name``, and its database, in the catalog if absent; tells whether it did."""
+    if spark.catalog.tableExists(name):
+        return False
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]}")
+    columns = ", ".join(f"{column} {dtype.simpleString()} COMMENT '{doc}'" for column, dtype, doc in REPORT_FIELDS)
+    place = f"LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(REPORT_PARTITION_COLUMNS)}) {place}")
+    return True
+
+
+def load_named_table(spark: SparkSession, rows: DataFrame, name: str) -> None:
+    """Replace the slices of ``rows`` in the catalog table ``name``; its other rows stay.
+
+    Spark adds new partitions to the catalog as it writes them. It takes the overwrite mode of such loads
+    from the session alone, so that is set for the time of the write.
+    """
+    copy, copy_location = stage_rows(spark, rows)
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "dynamic")
+        by_name = copy.select(*spark.table(name).columns).repartition(*REPORT_PARTITION_COLUMNS)
+        by_name.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+        remove_own_folder(spark, copy_location)
 
 
 def partitioned_write(df: DataFrame, location: str, mode: str = "errorifexists") -> None:
