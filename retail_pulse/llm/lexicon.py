@@ -4,6 +4,7 @@ The corpus's most frequent words are encoded once and compiled into a minimal ac
 automaton over UTF-8 bytes that shares prefixes and suffixes, whose arc outputs add up to the word's
 number in a table of token ids. The file is memory-mapped by every worker. Words it does not hold are
 merged exactly by the tokenizer itself, so the lexicon's size changes the speed only, never the ids.
+A word here is what the vocabulary merges as one: lower-case letters, a digit or a run of punctuation.
 
 This fits vocabularies that drop white space: their tokens never cross a space or line end.
 
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +37,20 @@ from .wordpieces import UNUSUAL, PieceIds, byte_letters, tokenizer
 # Words in the lexicon and the longest of them; both bound what the driver gathers.
 WORDS, LONGEST = 1 << 16, 64
 HEADER = 4
-# How lower-case vocabularies with word ends split a word of the characters that UNUSUAL leaves.
+# How lower-case vocabularies with word ends split a text of the characters that UNUSUAL leaves.
 WORD_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 
-def split_words(text: str) -> list[str]:
+def split_spaces(text: str) -> list[str]:
+    """The parts between spaces and line ends, each with its punctuation."""
     return text.replace("\n", " ").split(" ")
 
 
+def split_words(part: str) -> list[str]:
+    """The words of a part; one with characters that UNUSUAL finds stays whole."""
+    return [part] if UNUSUAL.search(part) else WORD_PIECES.findall(part.lower())
+
+
 def frequent_words(docs: DataFrame, words: int = WORDS) -> list[str]:
     """The most frequent words of the whole corpus, at most ``words``, in byte order.
 
@@ -53,13 +61,17 @@ def frequent_words(docs: DataFrame, words: int = WORDS) -> list[str]:
         found: Counter = Counter()
 
         def flush():
-            kept = {w: n for w, n in found.items() if 0 < len(w) <= LONGEST}
+            kept: Counter = Counter()
+            for part, n in found.items():
+                for word in split_words(part):
+                    if 0 < len(word) <= LONGEST:
+                        kept[word] += n
             found.clear()
             return pa.RecordBatch.from_pydict({"word": pa.array(kept, pa.string()), "n": pa.array(kept.values(), pa.int64())})
 
         for batch in batches:
             for text in texts(batch["text"]):
-                found.update(split_words(text))
+                found.update(split_spaces(text))
                 if len(found) > 1 << 19:
                     yield flush()
         yield flush()
@@ -127,20 +139,20 @@ class Lexicon:
         states, arcs, words, tokens = np.frombuffer(self.bytes, "<u4", HEADER).tolist()
         at, cut = HEADER, []
         for size in (states + 1, states, arcs, arcs, words + 1, tokens):
-            cut.append(np.frombuffer(self.bytes, "<u4", size, 4 * at))
+            cut.append(memoryview(self.bytes)[4 * at : 4 * (at + size)].cast("I"))
             at += size
         self.first, self.final, self.target, self.output, self.starts, self.ids = cut
         self.labels, self.root = 4 * at, states - 1
 
     def get(self, word: str) -> bytes | None:
         """The word's token ids, or None if the lexicon does not hold it."""
-        state, number = self.root, 0
+        state, number, labels = self.root, 0, self.labels
         for byte in word.encode():
-            arc = self.bytes.find(byte.to_bytes(), self.labels + int(self.first[state]), self.labels + int(self.first[state + 1]))
+            arc = self.bytes.find(byte.to_bytes(), labels + self.first[state], labels + self.first[state + 1]) - labels
             if arc < 0:
                 return None
-            number += int(self.output[arc - self.labels])
-            state = int(self.target[arc - self.labels])
+            number += self.output[arc]
+            state = self.target[arc]
         return self.ids[self.starts[number] : self.starts[number + 1]].tobytes() if self.final[state] else None
 
 
@@ -151,7 +163,12 @@ class LexiconEncoder:
         self.tokenizer, self.lexicon = tokenizer(vocabulary), Lexicon(lexicon)
         self.merger, self.letters = self.tokenizer.model, byte_letters()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = PieceIds(self.word)
+        self.parts, self.words = PieceIds(self.part), PieceIds(self.word)
+
+    def part(self, part: str) -> bytes:
+        if any(s in part for s in self.special):
+            return encode_word(self.tokenizer, part)
+        return b"".join(map(self.words.__getitem__, split_words(part)))
 
     def word(self, word: str) -> bytes:
         found = self.lexicon.get(word)
@@ -159,13 +176,15 @@ class LexiconEncoder:
 
     def merged(self, word: str) -> bytes:
         """The tokenizer's own merges; for Latin letters its model is enough, for others it runs in full."""
-        if UNUSUAL.search(word) or any(s in word for s in self.special):
+        if UNUSUAL.search(word):
             return encode_word(self.tokenizer, word)
-        pieces = (p.encode().decode("latin-1").translate(self.letters) for p in WORD_PIECES.findall(word.lower()))
-        return np.array([t.id for p in pieces for t in self.merger.tokenize(p)], "<u4").tobytes()
+        spelled = word.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.merger.tokenize(spelled)], "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, split_words(text)))
+        if UNUSUAL.search(text) or any(s in text for s in self.special):
+            return b"".join(map(self.parts.__getitem__, split_spaces(text)))
+        return b"".join(map(self.words.__getitem__, WORD_PIECES.findall(text.lower())))
 
 
 def encode_word(tokens, word: str) -> bytes:
@@ -178,9 +197,16 @@ def lexicon_encoder(vocabulary: str, lexicon: str) -> LexiconEncoder:
 
 
 @lru_cache(maxsize=2)
-def token_texts(vocabulary: str) -> list[str | None]:
+def token_texts(vocabulary: str) -> pa.Array:
     tokens = tokenizer(vocabulary)
-    return [tokens.id_to_token(i) for i in range(tokens.get_vocab_size())]
+    return pa.array([tokens.id_to_token(i) for i in range(tokens.get_vocab_size())], pa.large_string())
+
+
+def spaced_tokens(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """Each row's token texts with spaces between."""
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids.to_pylist())])
+    tokens = pieces.take(pa.array(np.frombuffer(b"".join(ids.to_pylist()), "<u4")))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), pa.scalar(" ", pieces.type))
 
 
 def publish_lexicon(docs: DataFrame, vocabulary: str, words: int = WORDS) -> str:
@@ -213,8 +239,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def work(batch: pa.RecordBatch) -> dict:
         tokens = tokenizer(vocabulary)
         if tokens.decoder is None:  # token texts with spaces between
-            pieces = token_texts(vocabulary)
-            out = [" ".join(map(pieces.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in batch["ids"].to_pylist()]
+            out = spaced_tokens(batch["ids"], token_texts(vocabulary)).cast(pa.string())
         else:
             out = [tokens.decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in batch["ids"].to_pylist()]
         return {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": out}
