@@ -14,6 +14,7 @@ from ..functions.dates import add_months, month_range, to_month
 from ..operators import analysis, churn, households, identity
 from ..operators.enrich import Scope, sales_facts
 from ..plans.report import assemble, attach_retention, build_parts, month_measures
+from ..plans.report import store_level_report as report_by_store
 from ..profiles import SPAIN, SPAIN_CHANNEL_RULES, resolve_profiles
 from ..session import checkpoint_dir
 from .common import DEFAULT_COUNTRIES, DEFAULT_MONTH, sources, table
@@ -27,6 +28,12 @@ def chain_revenue_share(spark: SparkSession, source_dir: str, month=DEFAULT_MONT
     return analysis.chain_revenue_share(report)
 
 
+def store_level_report(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
+                       countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """The month's report with a row per main store, for chain labels that hide several formats."""
+    return report_by_store(sources(spark, source_dir), month, countries)
+
+
 def year_over_year_kpis(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
                         countries=DEFAULT_COUNTRIES) -> DataFrame:
     """Revenue, transactions and households against the same month a year earlier."""

@@ -159,6 +159,7 @@ def sales_facts(
     mapping: Mapping[str, str] | None = None,
     local_currency: bool = False,
     dims: DataFrame | None = None,
+    stores: bool = False,
 ) -> DataFrame:
     """Kept sales of the scope at (transaction, header, card) grain, with measures.
 
@@ -167,13 +168,15 @@ def sales_facts(
 
     Columns: the transaction key, ``Mois``, ``Country``, ``label``, ``has_header``,
     ``carded_trx``, ``rev``, ``carded_rev``, ``promo_rev``, ``qty``, ``carded_qty``,
-    ``member_id``, ``in_member_set`` (and unconverted sums when ``local_currency``).
+    ``member_id``, ``in_member_set`` (and unconverted sums when ``local_currency``,
+    the main store's ``store_key`` and ``chain_type_key`` when ``stores``).
     """
     mapping = DEFAULT_COUNTRY_MAPPING if mapping is None else mapping
     trx = transaction_sums(scoped_lines(sources.line, scope), local_currency)
     if dims is None:
         dims = chain_dimension(sources)
-    trx = trx.join(dims.select("site_key", "country_key", "chain_type_key", "chain_type_desc"),
+    store = ["store_key", "chain_type_key"] if stores else []
+    trx = trx.join(dims.select("site_key", "country_key", "chain_type_desc", *(store or ["chain_type_key"])),
                    ["site_key", "country_key"])
     trx = trx.where(by_country(profiles, lambda p: p.chain_keep(), otherwise=False))
 
@@ -226,4 +229,4 @@ def sales_facts(
             "carded_amt": by_country(profiles, lambda p: carded(p, "amt_c1", "amt")),
             "promo_amt": F.col("amt_promo") * w,
         })
-    return rows.select(*TRX_KEY, *[expr.alias(name) for name, expr in measures.items()])
+    return rows.select(*TRX_KEY, *store, *[expr.alias(name) for name, expr in measures.items()])

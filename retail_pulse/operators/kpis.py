@@ -34,6 +34,7 @@ def measures(facts: DataFrame) -> DataFrame:
 
     ``level`` is 0 for chain rows (``label`` may be NULL) and 1 for the country
     total (``label`` NULL); ``trx`` and ``carded_trx`` count distinct transactions.
+    A label may be of any type, such as a struct of chain and store.
     """
     sums = sum_columns(facts)
     per_label = facts.groupBy(*TRX_KEY, "Mois", "Country", "label").agg(
@@ -61,7 +62,7 @@ def measures(facts: DataFrame) -> DataFrame:
         "Mois",
         "Country",
         F.explode(
-            F.concat(F.col("parts"), F.array(part(TOTAL_LEVEL, F.lit(None).cast("string"))))
+            F.concat(F.col("parts"), F.array(part(TOTAL_LEVEL, F.lit(None).cast(facts.schema["label"].dataType))))
         ).alias("p"),
     ).select("Mois", "Country", "p.*")
     return exploded.groupBy("Mois", "Country", "level", "label").agg(

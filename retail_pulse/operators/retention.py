@@ -63,7 +63,8 @@ def activity_masks(members: DataFrame, base: dt.date) -> DataFrame:
         F.collect_list(F.struct(F.lit(CHAIN_LEVEL).alias("level"), F.col("label"), F.col("mask"))).alias("parts"),
         F.bit_or("mask").alias("mask"),
     )
-    total = F.struct(F.lit(TOTAL_LEVEL).alias("level"), F.lit(None).cast("string").alias("label"), F.col("mask"))
+    no_label = F.lit(None).cast(members.schema["label"].dataType)
+    total = F.struct(F.lit(TOTAL_LEVEL).alias("level"), no_label.alias("label"), F.col("mask"))
     return per_member.select(
         "Country", "member_id", F.explode(F.concat(F.col("parts"), F.array(total))).alias("p")
     ).select("Country", "member_id", "p.level", "p.label", "p.mask")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_range, months_between, to_month
 from ..operators.enrich import Scope, chain_dimension, sales_facts
-from ..operators.kpis import TOTAL_LEVEL, loyalty_ratios, measures, shape_measures
+from ..operators.kpis import CHAIN_LEVEL, TOTAL_LEVEL, loyalty_ratios, measures, shape_measures
 from ..operators.retention import HISTORY_MONTHS, household_retention
 from ..profiles import CountryProfile, resolve_profiles
 from ..schemas import REPORT_FIELDS, TOTAL_LABEL
@@ -45,6 +45,7 @@ def build_parts(
     mapping: Mapping[str, str] | None = None,
     local_currency: bool = False,
     facts_folder: str | None = None,
+    stores: bool = False,
 ) -> ReportParts:
     """Facts, measures and household counts of the report months.
 
@@ -52,6 +53,7 @@ def build_parts(
     households their 23-month history as well. Over long ranges the two overlap
     almost entirely: with ``facts_folder`` the facts are computed once, written
     there by month, and both read them back. The folder belongs to the caller.
+    ``stores`` keeps each sale's main store in the facts.
     """
     months = sorted({to_month(m) for m in months})
     codes = tuple(p.code for p in profiles)
@@ -61,13 +63,13 @@ def build_parts(
     kpi_scope = Scope(months[0], add_months(months[-1], 1), codes, None if contiguous else tuple(months))
     member_scope = Scope(add_months(months[0], -HISTORY_MONTHS), add_months(months[-1], 1), codes)
     dims = chain_dimension(sources)
-    member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency, dims)
+    member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency, dims, stores)
     if facts_folder:
         member_facts.write.partitionBy("Mois").parquet(facts_folder)
         member_facts = member_facts.sparkSession.read.schema(member_facts.schema).parquet(facts_folder)
         kpi_facts = member_facts.where(F.col("Mois").isin(months))
     else:
-        kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency, dims)
+        kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency, dims, stores)
     return ReportParts(kpi_facts, member_facts, measures(kpi_facts), household_retention(member_facts, months))
 
 
@@ -172,6 +174,44 @@ def multi_country_report(sources: SalesSources, month=DEFAULT_MONTH, countries=(
     return report_for_months(sources, [to_month(month)], countries, **kw)
 
 
+# The report's measures and retention that are also given for single stores.
+STORE_MEASURES = [name for name, _, _ in REPORT_FIELDS
+                  if name not in ("Mois", "Country", "Enseigne", "Families", "Seniors") and not name.endswith("_local")]
+
+
+def store_level_report(sources: SalesSources, month=DEFAULT_MONTH, countries=("ITA", "ESP")) -> DataFrame:
+    """One month's report with a row per main store below each chain.
+
+    ``level`` is total, chain or store. Distinct counts and retention of a store
+    are computed from its own sales, so only its sums add up to the chain's; a
+    household that moves between two stores of a chain is gained by one and lost
+    by the other. A store's e-commerce sales form a row of their own.
+    """
+    months = [to_month(month)]
+    parts = build_parts(sources, months, resolve_profiles(countries), stores=True)
+    nothing = F.lit(None).cast("string")
+    chains = attach_retention(parts.measures, parts.retention).withColumns({
+        "store_key": nothing, "chain_type_key": nothing,
+        "level": F.when(F.col("level") == TOTAL_LEVEL, "total").otherwise("chain"),
+    }).drop("label")
+
+    store = F.struct("label", "store_key", "chain_type_key")
+    measured = measures(parts.kpi_facts.withColumn("label", store)).where(F.col("level") == CHAIN_LEVEL)
+    members = household_retention(parts.member_facts.withColumn("label", store), months).where(F.col("level") == CHAIN_LEVEL)
+    per_store = measured.join(
+        members.select("Mois", "Country", "label", "households", *RETENTION), ["Mois", "Country", "label"], "left"
+    ).withColumns({
+        "level": F.lit("store"),
+        "Enseigne": F.coalesce("label.label", F.lit(TOTAL_LABEL)),
+        "store_key": F.col("label.store_key"),
+        "chain_type_key": F.col("label.chain_type_key"),
+        "Nb_foyers": F.coalesce("households", F.lit(0)),
+    }).drop("label", "households")
+    rows = loyalty_ratios(shape_measures(chains.unionByName(per_store)))
+    return rows.select("Mois", "Country", "level", "Enseigne", "store_key", "chain_type_key",
+                       *STORE_MEASURES)
+
+
 def backfill_report(sources: SalesSources, start, end, countries=("ITA", "ESP"), **kw) -> DataFrame:
     """Every month of an inclusive, validated range (at most 36 months apart)."""
     resolve_profiles(countries, kw.get("profiles"))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 import tiny
 
-from retail_pulse.plans.report import report_for_months
+from retail_pulse.plans.report import multi_country_report, report_for_months, store_level_report
 from retail_pulse.sources.tables import SalesSources
 
 M = dt.date(2024, 6, 1)
@@ -82,6 +82,43 @@ def test_repeated_headers_multiply_sales_but_not_transactions(spark, tmp_path):
         assert rows[chain]["Nb_foyers"] == 4  # the other card's household A5 as well
 
 
+def test_stores_by_hand(spark, tiny_dir):
+    rows = [r for r in store_level_report(SalesSources.load(spark, tiny_dir), M).collect() if r.level == "store"]
+    found = {(r.Country, r.Enseigne, r.store_key): r for r in rows}
+    assert len(found) == len(rows)
+    assert {k: (r.chain_type_key, r.CA_Tous_Clients, r.Nb_foyers) for k, r in found.items()} == {
+        ("IT", "Hyper", "0001"): ("HYP", 57.0, 3),
+        ("IT", "E-commerce", "0001"): ("HYP", 30.0, 1),
+        ("SP", "Super", "0001"): ("SUP", 16.0, 2),
+        ("SP", "Total Group", "0002"): ("SUP", 4.0, 0),
+    }
+    hyper, unnamed = found["IT", "Hyper", "0001"], found["SP", "Total Group", "0002"]
+    assert (hyper.nb_foyers_constants, hyper.nb_foyers_gagnes, hyper.nb_foyers_perdus) == (1, 2, 1)
+    # Its only sale is anonymous: a gained member that is not counted.
+    assert (unnamed.nb_foyers_constants, unnamed.nb_foyers_gagnes, unnamed.nb_foyers_perdus) == (None, 0, None)
+
+
+def test_stores_add_up_to_their_chains(spark, sf001):
+    sources = SalesSources.load(spark, sf001)
+    rows = store_level_report(sources, M).collect()
+    shared = [c for c in rows[0].__fields__ if c not in ("level", "store_key", "chain_type_key")]
+    above = [tuple(r[c] for c in shared) for r in rows if r.level != "store"]
+    report = [tuple(r[c] for c in shared) for r in multi_country_report(sources, M).collect()]
+    assert sorted(above, key=repr) == sorted(report, key=repr)
+    assert sorted(r.Country for r in rows if r.level == "total") == ["IT", "SP"]
+    stores = {}
+    for r in rows:
+        if r.level == "store":
+            stores.setdefault((r.Country, r.Enseigne), []).append(r)
+    assert max(map(len, stores.values())) > 1
+    chains = {(r.Country, r.Enseigne): r for r in rows if r.level == "chain"}
+    assert stores.keys() == chains.keys()
+    for key, chain in chains.items():
+        own = stores[key]
+        assert sum(r.CA_Tous_Clients or 0 for r in own) == pytest.approx(chain.CA_Tous_Clients)
+        assert max(r.Nb_foyers for r in own) <= chain.Nb_foyers <= sum(r.Nb_foyers for r in own)
+
+
 def test_unknown_country_is_rejected(spark, tiny_dir):
     with pytest.raises(ValueError):
         report_for_months(SalesSources.load(spark, tiny_dir), [M], ["FRA"])
