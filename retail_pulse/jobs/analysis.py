@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_range, to_month
 from ..operators import analysis, churn, households, identity
-from ..operators.enrich import Scope, sales_facts
+from ..operators.enrich import Scope, sales_facts, scoped_lines
 from ..plans.report import assemble, attach_retention, build_parts, month_measures
 from ..plans.report import store_level_report as report_by_store
 from ..profiles import SPAIN, SPAIN_CHANNEL_RULES, resolve_profiles
@@ -34,6 +34,15 @@ def store_level_report(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH
     return report_by_store(sources(spark, source_dir), month, countries)
 
 
+def repeat_inflation_report(spark: SparkSession, source_dir: str, start="2022-01-01", end="2024-12-01",
+                            countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Reported revenue per month, country and chain against the same lines taken once."""
+    months, profiles = month_range(start, end), resolve_profiles(countries)
+    scope = Scope(months[0], add_months(months[-1], 1), tuple(p.code for p in profiles))
+    tables = sources(spark, source_dir)
+    return analysis.repeat_inflation(sales_facts(tables, profiles, scope), scoped_lines(tables.line, scope))
+
+
 def year_over_year_kpis(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH,
                         countries=DEFAULT_COUNTRIES) -> DataFrame:
     """Revenue, transactions and households against the same month a year earlier."""

@@ -84,6 +84,7 @@ def transaction_sums(lines: DataFrame, local_currency: bool = False) -> DataFram
         F.sum("sal_unit_qty").cast(_QTY).alias("qty"),
         F.sum(F.when(c1, F.col("sal_unit_qty"))).cast(_QTY).alias("qty_c1"),
         F.bool_or(F.coalesce(c1, F.lit(False))).alias("any_c1"),
+        F.count(F.lit(1)).alias("lines"),
     ]
     if local_currency:
         amt = F.col("sal_amt_wtax")
@@ -168,7 +169,7 @@ def sales_facts(
 
     Columns: the transaction key, ``Mois``, ``Country``, ``label``, ``has_header``,
     ``carded_trx``, ``rev``, ``carded_rev``, ``promo_rev``, ``qty``, ``carded_qty``,
-    ``member_id``, ``in_member_set`` (and unconverted sums when ``local_currency``,
+    ``member_id``, ``in_member_set``, ``lines`` (and unconverted sums when ``local_currency``,
     the main store's ``store_key`` and ``chain_type_key`` when ``stores``).
     """
     mapping = DEFAULT_COUNTRY_MAPPING if mapping is None else mapping
@@ -222,6 +223,7 @@ def sales_facts(
         "carded_qty": by_country(profiles, lambda p: carded(p, "qty_c1", "qty")),
         "member_id": by_country(profiles, member),
         "in_member_set": F.coalesce(by_country(profiles, in_set), F.lit(False)),
+        "lines": F.col("lines") * w.cast("long"),
     }
     if local_currency:
         measures.update({

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 import tiny
 
+from retail_pulse.jobs import analysis
 from retail_pulse.plans.report import multi_country_report, report_for_months, store_level_report
 from retail_pulse.sources.tables import SalesSources
 
@@ -119,6 +120,27 @@ def test_stores_add_up_to_their_chains(spark, sf001):
         assert max(r.Nb_foyers for r in own) <= chain.Nb_foyers <= sum(r.Nb_foyers for r in own)
 
 
+def test_repeats_raise_revenue(spark, tmp_path):
+    folder = tiny.write(spark, str(tmp_path), tiny.repeated_header_lines(), tiny.repeated_headers())
+    found = {(r.Country, r.Enseigne): r[3:] for r in analysis.repeat_inflation_report(spark, folder, M, M).collect()}
+    # Hyper: one line is there twice, T3 has two households, R1 three headers.
+    assert found == {
+        ("IT", "Hyper"): (10, 6, 81.0, 53.0, pytest.approx(81 / 53)),
+        ("IT", "E-commerce"): (1, 1, 30.0, 30.0, 1.0),
+        ("IT", "Total Group"): (11, 7, 111.0, 83.0, pytest.approx(111 / 83)),
+        ("SP", "Super"): (2, 2, 16.0, 16.0, 1.0),
+        ("SP", None): (1, 1, 4.0, 4.0, 1.0),
+        ("SP", "Total Group"): (3, 3, 20.0, 20.0, 1.0),
+    }
+
+
+def test_repeat_inflation_shows_the_reported_revenue(spark, sf001):
+    reported = {(r.Country, r.Enseigne, r.CA_Tous_Clients) for r in multi_country_report(SalesSources.load(spark, sf001), M).collect()}
+    found = analysis.repeat_inflation_report(spark, sf001, M, M).collect()
+    assert {(r.Country, r.Enseigne or "Total Group", r.revenue) for r in found} == reported
+    assert all(r.kept_rows >= r.distinct_lines for r in found) and any(r.inflation > 1 for r in found)
+
+
 def test_unknown_country_is_rejected(spark, tiny_dir):
     with pytest.raises(ValueError):
         report_for_months(SalesSources.load(spark, tiny_dir), [M], ["FRA"])
