@@ -54,7 +54,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
+# Folders handed out by work_dir and not yet removed.
+_work_dirs: set[str] = set()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+    location = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.add(location)
+    return location
+
+
+def remove_work_dir(spark: SparkSession, location: str) -> None:
+    """Delete a folder that ``work_dir`` handed out in this process; any other location is an error."""
+    if location not in _work_dirs:
+        raise ValueError(f"{location} is not a work folder of this process")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _work_dirs.remove(location)
