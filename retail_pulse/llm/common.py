@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import and_
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
@@ -20,6 +25,17 @@ def texts(column: pa.ChunkedArray | pa.Array) -> list[str]:
     return ["" if t is None else t for t in column.to_pylist()]
 
 
+def byte_slices(batch: pa.RecordBatch, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in consecutive slices whose ``column`` holds about ``size`` bytes; a longer value is a slice of its own."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), np.int64))
+    at = 0
+    while at < batch.num_rows:
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, rows: int = 2000) -> DataFrame:
     """Apply ``work`` to slices of at most ``rows`` rows; it returns the output columns of ``schema``.
 
@@ -43,6 +59,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The documents that match no row of ``left_out`` in all its columns, nulls included.
+
+    The rows to leave out are written first, so Spark knows their size: it sends a few to every task, and
+    shuffles the documents only for many.
+    """
+    left_out = staged(left_out.select(*[F.col(c).alias(f"left_out_{c}") for c in left_out.columns]), "left-out")
+    same = reduce(and_, [docs[c.removeprefix("left_out_")].eqNullSafe(left_out[c]) for c in left_out.columns])
+    return docs.join(left_out, same, "left_anti")
+
+
 def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     """The store behind ``uri`` (local, HDFS, S3 or GCS) and the path inside it."""
     if uri.startswith("file:") or "://" not in uri:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_batches, texts
+from .common import map_batches, texts, without
 
 SHINGLE = 3
 SCHEMA = "doc_id long, text string, n_words long, n_hit long, hit binary, items array<string>"
@@ -148,8 +148,8 @@ def blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(F.pmod(F.xxhash64("item"), F.lit(count)) == i) for i in range(count)]
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per document: doc_id, n_words, n_hit (words inside an occurring window), items (ids, sorted), contaminated."""
+def with_hits(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """The documents' ids and texts with the words that lie inside an occurring window, as SCHEMA has them."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = docs.withColumns({"n_words": F.lit(0).cast("long"), "n_hit": F.lit(0).cast("long"), "hit": F.lit(None).cast("binary"), "items": F.array().cast("array<string>")})
     for block in blocks(benchmark, block_bytes):
@@ -175,7 +175,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block
                     "n_hit": [int(np.unpackbits(h).sum()) for h in hits], "hit": [h.tobytes() for h in hits]}
 
         found = map_batches(found, work, SCHEMA)
-    return found.select("doc_id", "n_words", "n_hit", "items", (F.col("n_hit") > 0).alias("contaminated"))
+    return found
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Per document: doc_id, n_words, n_hit (words inside an occurring window), items (ids, sorted), contaminated."""
+    return with_hits(docs, benchmark, window, block_bytes).select(
+        "doc_id", "n_words", "n_hit", "items", (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def contamination_digests(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -189,6 +195,11 @@ def contamination_digests(docs: DataFrame, benchmark: DataFrame, window: int = 1
 
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no window of the benchmark, with all their columns."""
-    leaked = contamination(docs, benchmark, window).where("contaminated").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no window of the benchmark, with all their columns.
+
+    They are told by doc_id and text, so one without a doc_id, or with another's, is judged by its own text.
+    """
+    leaked = with_hits(docs, benchmark, window, BLOCK_BYTES).where("n_hit > 0").select("doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    digest = "digest" + "_" * max(map(len, docs.columns))  # a name that no column has
+    marked = docs.withColumn(digest, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    return without(marked, leaked.withColumnRenamed("digest", digest)).drop(digest)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.tables import read_table
+from .centroids import cluster
+from .collocations import collocations
 from .common import tokenizer_file
 from .decontamination import contamination_digests
 from .importance_resampling import resample
@@ -16,6 +18,7 @@ from .lexicon import token_digests
 from .perspectives import perspectives
 from .repeated_passages import removal_digests
 from .simhash import near_duplicates
+from .term_fingerprints import edited_fingerprints
 from .token_records import id_width, read_records, record_digests, write_records
 from .warc import archived_pages
 
@@ -72,3 +75,18 @@ def token_record_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bytes of documents that repeat earlier text, and digests of what is left."""
     return removal_digests(read_table(spark, source_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations(read_table(spark, source_dir, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vectors in clusters around forty centroids."""
+    return cluster(read_table(spark, source_dir, "embeddings"))
+
+
+def term_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents' fingerprints, compared with those of edited copies and of other documents."""
+    return edited_fingerprints(read_table(spark, source_dir, "documents"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import map_batches, staged, texts
+from .common import map_batches, staged, texts, without
 
 BUCKETS = 1 << 16
 # Sampled documents per language that fit the text models.
@@ -131,6 +131,5 @@ def identify(docs: DataFrame, declared: Column, host: Column, sample: int = SAMP
 
 
 def identified(docs: DataFrame, declared: Column, host: Column) -> DataFrame:
-    """The documents whose language is accepted, with all their columns."""
-    rejected = identify(docs, declared, host).where("not accepted").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The documents whose language is accepted, with all their columns; those without a doc_id stay."""
+    return without(docs, identify(docs, declared, host).where("doc_id is not null and not accepted").select("doc_id"))

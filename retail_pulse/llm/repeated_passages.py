@@ -33,13 +33,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import map_batches, staged, texts
+from .common import byte_slices, map_batches, staged, texts
 
 LENGTH, GRAM = 100, 32
 # Bytes before a sampled position that a repeated string can reach back.
 REACH = LENGTH - GRAM
 # Surroundings ranked at a time, which is also the most that one sampled string may gather.
 CROWD = 1 << 16
+# Text bytes that are cut at a time.
+CUT_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 RANDOM = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -262,8 +264,8 @@ def ranked(disputed: DataFrame, crowd: int) -> DataFrame:
     return disputed.repartition("gram").sortWithinPartitions("gram", "doc_id", "at").mapInArrow(work, "doc_id long, low int, high int")
 
 
-def with_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """The documents with ``repeats``: byte ranges, possibly overlapping and reaching over the text's ends."""
+def with_repeats(docs: DataFrame, crowd: int = CROWD, name: str = "repeats") -> DataFrame:
+    """The documents with a column ``name``: byte ranges, possibly overlapping and reaching over the text's ends."""
     docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     found = staged(sorted_out(sampled_positions(docs)), "sampled-repeats")
     open_ = found.where("gram is not null")
@@ -272,7 +274,7 @@ def with_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
         F.collect_list(F.struct("at", "gram", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("asked"))
     disputed = surroundings(docs.select("doc_id", "text").join(asks, "doc_id", "left"))
     whole = found.where("gram is null").select("doc_id", (F.col("at") - REACH).alias("low"), (F.col("at") + LENGTH).alias("high"))
-    ranges = whole.unionByName(ranked(disputed, crowd)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("repeats"))
+    ranges = whole.unionByName(ranked(disputed, crowd)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias(name))
     return docs.join(ranges, "doc_id", "left")
 
 
@@ -304,19 +306,23 @@ def removal_digests(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The documents with repeated passages cut out of their texts; ``n_chars`` follows the text.
+    """The documents with repeated passages cut out of their texts; ``n_chars``, if there, follows the text.
 
     A character of which only some bytes are removed goes as a whole. A document of which nothing is
     left stays with an empty text.
     """
-    marked = with_repeats(docs)
+    ranges = "repeats" + "_" * max(map(len, docs.columns))  # a name that no column has
+    marked = with_repeats(docs, name=ranges)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = [kept_text(t.encode(), r)[0].decode(errors="ignore") if r else t
-                   for t, r in zip(batch["text"].to_pylist(), batch["repeats"].to_pylist())]
-            columns = {n: batch[n] for n in batch.schema.names if n != "repeats"} | {"text": pa.array(cut, pa.string())}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    cut = marked.mapInArrow(work, marked.drop("repeats").schema)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+            for part in byte_slices(batch, CUT_BYTES):
+                cut = [kept_text(t.encode(), r)[0].decode(errors="ignore") if r else t
+                       for t, r in zip(part["text"].to_pylist(), part[ranges].to_pylist())]
+                columns = {n: part[n] for n in part.schema.names if n != ranges} | {"text": pa.array(cut, pa.string())}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    cut = marked.mapInArrow(work, marked.drop(ranges).schema)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.identity import connected_components
-from .common import map_batches, staged, texts
+from .common import map_batches, staged, texts, without
 
 BITS = 64
 # Fingerprints compared in one go; a bucket is never cut.
@@ -165,6 +165,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """The documents without those that have a near copy with a smaller doc_id; all columns stay."""
-    copies = near_duplicates(docs, shingle, radius).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The documents without those that have a near copy with a smaller doc_id.
+
+    All columns stay, and so do documents without a doc_id.
+    """
+    return without(docs, near_duplicates(docs, shingle, radius).where("component_id < doc_id").select("doc_id"))
