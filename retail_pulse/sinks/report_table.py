@@ -15,8 +15,10 @@ import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..profiles import DEFAULT_COUNTRY_MAPPING
@@ -59,6 +61,19 @@ def _writer(df: DataFrame):
     return laid_out.write.partitionBy(*REPORT_PARTITION_COLUMNS)
 
 
+def _same_slice(df: DataFrame, slices: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose slice is among ``slices``; a NULL month or country is a slice like any other."""
+    same = reduce(and_, [df[c].eqNullSafe(slices[c]) for c in REPORT_PARTITION_COLUMNS])
+    return df.join(slices, same, "left_semi")
+
+
+def _slice_folder(spark: SparkSession, location: str, month: dt.date | None, country: str | None) -> str:
+    """Where Spark keeps a slice's files, with its own names for NULL and escapes for special characters."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    values = zip(REPORT_PARTITION_COLUMNS, (None if month is None else str(month), country))
+    return "/".join([location, *(names.getPartitionPathString(column, value) for column, value in values)])
+
+
 def ensure_report_table(spark: SparkSession, location: str) -> None:
     """Create the empty partitioned report dataset if absent."""
     if not path_exists(spark, location):
@@ -139,12 +154,9 @@ def replace_slices(spark: SparkSession, staged: DataFrame, location: str) -> lis
             log.warning("staged result is empty; report table %s left unchanged", location)
             return []
         _writer(copy).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
-        loaded = slice_counts(
-            read_report(spark, location).join(
-                copy.select(*REPORT_PARTITION_COLUMNS).distinct(), REPORT_PARTITION_COLUMNS, "left_semi"
-            )
-        )
-        result = [SliceCount(m, c, n, loaded.get((m, c), 0)) for (m, c), n in sorted(staged_counts.items())]
+        loaded = slice_counts(_same_slice(read_report(spark, location), copy.select(*REPORT_PARTITION_COLUMNS).distinct()))
+        in_order = sorted(staged_counts.items(), key=lambda x: (str(x[0][0]), str(x[0][1])))
+        result = [SliceCount(m, c, n, loaded.get((m, c), 0)) for (m, c), n in in_order]
         for s in result:
             log.info("slice %s %s: staged %d rows, loaded %d rows", s.month, s.country, s.staged, s.loaded)
         return result
@@ -170,7 +182,7 @@ def _rewrite(spark: SparkSession, rows: DataFrame, location: str, slices: set[tu
         _writer(copy).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
     nothing = spark.createDataFrame([], REPORT_SCHEMA).drop(*REPORT_PARTITION_COLUMNS)
     for month, country in slices - filled:
-        nothing.write.mode("overwrite").parquet(f"{location}/Mois={month}/Country={country}")
+        nothing.write.mode("overwrite").parquet(_slice_folder(spark, location, month, country))
     remove_own_folder(spark, copy_location)
 
 
@@ -183,8 +195,7 @@ def delete_where(spark: SparkSession, location: str, predicate) -> None:
     touched = table.where(doomed).select(*REPORT_PARTITION_COLUMNS).distinct()
     slices = {(r["Mois"], r["Country"]) for r in touched.collect()}
     if slices:
-        survivors = table.where(~doomed).join(touched, REPORT_PARTITION_COLUMNS, "left_semi")
-        _rewrite(spark, survivors, location, slices)
+        _rewrite(spark, _same_slice(table.where(~doomed), touched), location, slices)
 
 
 def write_query_result(
@@ -214,36 +225,37 @@ def write_query_result(
 
 def load_audit(
     spark: SparkSession,
-    staged: DataFrame,
+    rows: DataFrame,
     location: str,
     month: dt.date,
     countries: Iterable[str],
     mapping=None,
 ) -> DataFrame:
-    """Per requested country: staged and loaded rows of (month, code), empty and match flags."""
+    """Load ``rows`` in place of their slices; per requested country, what was staged and what the table then holds.
+
+    The rows are written once, to the staged copy that the load reads, and counted as they pass. A requested
+    slice without rows is left as it was, with a warning.
+    """
     mapping = DEFAULT_COUNTRY_MAPPING if mapping is None else mapping
-    codes = spark.createDataFrame(
-        [(month, mapping.get(c, c)) for c in dict.fromkeys(countries)], "Mois date, Country string"
-    )
-    def counts(df, name):
-        return df.groupBy("Mois", "Country").agg(F.count(F.lit(1)).alias(name))
-
-    table = read_report(spark, location)
-    out = (
-        codes.join(counts(staged, "staged_rows"), ["Mois", "Country"], "left")
-        .join(counts(table, "loaded_rows"), ["Mois", "Country"], "left")
-        .select(
-            "Mois",
-            "Country",
-            F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
-            F.coalesce("loaded_rows", F.lit(0)).cast("bigint").alias("loaded_rows"),
-        )
-    )
-    return out.select(
-        "*",
-        (F.col("staged_rows") == 0).alias("empty"),
-        (F.col("staged_rows") == F.col("loaded_rows")).alias("matches"),
-    )
+    codes = [mapping.get(c, c) for c in dict.fromkeys(countries)]
+    requested = [(F.col("Mois") == F.lit(month)) & (F.col("Country") == F.lit(c)) for c in codes]
+    seen = Observation("staged rows")
+    counts = [F.count_if(slice_).alias(f"slice{i}") for i, slice_ in enumerate(requested)]
+    copy, copy_location = stage_rows(spark, to_report_shape(rows).observe(seen, F.count(F.lit(1)).alias("all"), *counts))
+    try:
+        if seen.get["all"]:
+            _writer(copy).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
+    finally:
+        remove_own_folder(spark, copy_location)
+    table = read_report(spark, location).where(F.col("Country").isin(codes) & (F.col("Mois") == F.lit(month)))
+    loaded = slice_counts(table)
+    audit = []
+    for i, code in enumerate(codes):
+        staged, now = seen.get[f"slice{i}"], loaded.get((month, code), 0)
+        if not staged:
+            log.warning("no staged rows for %s %s; slice left as it was", month, code)
+        audit.append((month, code, staged, now, staged == 0, staged == now))
+    return spark.createDataFrame(audit, "Mois date, Country string, staged_rows long, loaded_rows long, empty boolean, matches boolean")
 
 
 def staging_table_name(country: str, month: dt.date, suffix: str | None = None) -> str:

@@ -98,3 +98,26 @@ def test_staging_table_is_named_tagged_and_dropped(spark):
     assert spark.table(name).count() == 2
     sink.drop_staging(spark, name)
     assert not spark.catalog.tableExists(name)
+
+
+def test_slices_without_a_month_or_country_are_deleted_and_replaced(spark, table):
+    before = _sorted(sink.read_report(spark, table))
+    odd = spark.createDataFrame([_row(M, None, "Hyper", 1.0), _row(None, "IT", "Hyper", 2.0), _row(M, "A/B=c", "Hyper", 3.0)], REPORT_SCHEMA)
+    assert [s.loaded for s in sink.replace_slices(spark, odd, table)] == [1, 1, 1]
+    sink.delete_where(spark, table, F.col("Country").isNull() | F.col("Mois").isNull() | (F.col("Country") == "A/B=c"))
+    assert _sorted(sink.read_report(spark, table)) == before
+    sink.append_rows(odd, table)
+    sink.write_query_result(spark, odd.limit(1), table)
+    assert sink.read_report(spark, table).count() == 1
+
+
+def test_audited_load_counts_rows_as_it_writes_them(spark, table, monkeypatch):
+    written = []
+    stage = sink.stage_rows
+    monkeypatch.setattr(sink, "stage_rows", lambda *a: written.append(1) or stage(*a))
+    rows = spark.createDataFrame([_row(M, "IT", "Hyper", 9.0), _row(M, "IT", "Super", 8.0)], REPORT_SCHEMA)
+    audit = sink.load_audit(spark, rows, table, M, ["ITA", "ESP"])
+    assert [tuple(r) for r in audit.collect()] == [(M, "IT", 2, 2, False, True), (M, "SP", 0, 1, True, False)]
+    assert len(written) == 1
+    empty = sink.load_audit(spark, rows.limit(0), table, M, ["ITA"])
+    assert [tuple(r) for r in empty.collect()] == [(M, "IT", 0, 2, True, False)]
