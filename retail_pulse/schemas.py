@@ -17,6 +17,23 @@ HEADER_ATTRIBUTES = [
     "delivery_channel", "business_service",
 ]
 
+_TYPED_COLUMNS = {
+    "date_key": T.DateType(), "issued_on": T.DateType(), "opened_on": T.DateType(), "load_ts": T.TimestampType(), "line_num": T.IntegerType(),
+    "sal_amt_wtax": T.DecimalType(18, 2), "euro_rate": T.DecimalType(12, 6), "sal_unit_qty": T.DecimalType(12, 3),
+}
+
+# The sales sources' columns and types; columns without a type of their own are strings.
+SOURCE_SCHEMAS: dict[str, T.StructType] = {
+    name: T.StructType([T.StructField(c, _TYPED_COLUMNS.get(c, T.StringType())) for c in columns])
+    for name, columns in {
+        "trx_line": LINE_COLUMNS,
+        "trx_header": [*TRX_KEY, *HEADER_ATTRIBUTES, "load_ts"],
+        "loyalty_card": ["card_key", "account_key", "country_key", "card_status", "issued_on"],
+        "site_dim": ["site_key", "country_key", "main_site_key", "site_type", "site_name"],
+        "store_dim": ["store_key", "country_key", "chain_type_key", "chain_type_desc", "store_name", "opened_on"],
+    }.items()
+}
+
 # Columns the report reads from each source; checked by the source scan.
 REQUIRED_COLUMNS: dict[str, list[str]] = {
     "trx_line": TRX_KEY + ["sal_amt_wtax", "euro_rate", "sal_unit_qty", "card_flag", "promo_flag"],

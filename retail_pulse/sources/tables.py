@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import NUMERIC_COLUMNS, REQUIRED_COLUMNS
+from ..schemas import NUMERIC_COLUMNS, REQUIRED_COLUMNS, SOURCE_SCHEMAS
 
 SALES_TABLES = ["trx_line", "trx_header", "loyalty_card", "site_dim", "store_dim"]
 
@@ -27,6 +27,28 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def as_declared(df: DataFrame, table: str) -> DataFrame:
+    """The table under its declared column names and types; other columns keep their own.
+
+    Numbers may differ in width and are cast. Any other difference in type, or a missing column that the
+    report needs, is an error.
+    """
+    columns = {f.name.lower(): f for f in df.schema.fields}
+    found = []
+    for declared in SOURCE_SCHEMAS[table].fields:
+        own = columns.pop(declared.name, None)
+        if own is None:
+            if declared.name in REQUIRED_COLUMNS[table]:
+                raise ValueError(f"{table} lacks required columns {[declared.name]}")
+            continue
+        numbers = isinstance(own.dataType, T.NumericType) and isinstance(declared.dataType, T.NumericType)
+        if own.dataType != declared.dataType and not numbers:
+            raise TypeError(f"{table}.{own.name} is {own.dataType.simpleString()}, not {declared.dataType.simpleString()}")
+        column = F.col(own.name) if own.dataType == declared.dataType else F.col(own.name).cast(declared.dataType)
+        found.append(column.alias(declared.name))
+    return df.select(*found, *[F.col(f.name) for f in columns.values()])
+
+
 @dataclass(frozen=True)
 class SalesSources:
     """The five sales sources of the report."""
@@ -39,7 +61,8 @@ class SalesSources:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "SalesSources":
-        t = {name: read_table(spark, location, name) for name in SALES_TABLES}
+        """The sources with their declared columns; a missing or wrongly typed one fails here, before any job runs."""
+        t = {name: as_declared(read_table(spark, location, name), name) for name in SALES_TABLES}
         return cls(t["trx_line"], t["trx_header"], t["loyalty_card"], t["site_dim"], t["store_dim"])
 
     def as_dict(self) -> dict[str, DataFrame]:

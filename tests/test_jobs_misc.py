@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retail_pulse.jobs import operations, sales
 from retail_pulse.operators import filters
 from retail_pulse.sinks import report_table as sink
-from retail_pulse.sources.tables import SITE_REVENUE_SQL, SalesSources, check_sources, parameterized_query
+from retail_pulse.sources.tables import SITE_REVENUE_SQL, SalesSources, as_declared, check_sources, parameterized_query
 
 RUN_SCHEMA = (
     "run_id string, month date, country string, success boolean, row_count bigint, "
@@ -87,3 +87,15 @@ def test_exclusion_rules_keep_three_valued_logic(spark):
 def test_country_filter_empty_list_keeps_nothing(spark, tiny_dir):
     assert sales.country_filter(spark, tiny_dir, []).count() == 0
     assert sales.country_filter(spark, tiny_dir, ["ESP"]).count() == 6
+
+
+def test_declared_columns_are_checked_before_any_job_runs(spark, tiny_dir):
+    header = SalesSources.load(spark, tiny_dir).header
+    wide = header.withColumnRenamed("card_key", "CARD_KEY").withColumn("own", F.lit(1))
+    assert as_declared(wide, "trx_header").columns == [*header.columns, "own"]
+    with pytest.raises(TypeError, match="card_key is bigint"):
+        as_declared(header.withColumn("card_key", F.lit(1).cast("long")), "trx_header")
+    with pytest.raises(ValueError, match="cust_id"):
+        as_declared(header.drop("cust_id"), "trx_header")
+    line = SalesSources.load(spark, tiny_dir).line.withColumn("euro_rate", F.lit(1.5))
+    assert dict(as_declared(line, "trx_line").dtypes)["euro_rate"] == "decimal(12,6)"
