@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_range, to_month
-from ..operators import analysis, churn, households, identity
+from ..operators import analysis, card_history, churn, households, identity
+from ..operators.activity_store import ActivityStore, load_bounds
 from ..operators.enrich import Scope, sales_facts, scoped_lines
 from ..plans.report import assemble, attach_retention, build_parts, month_measures
 from ..plans.report import store_level_report as report_by_store
 from ..profiles import SPAIN, SPAIN_CHANNEL_RULES, resolve_profiles
-from ..session import checkpoint_dir
+from ..session import checkpoint_dir, work_dir
 from .common import DEFAULT_COUNTRIES, DEFAULT_MONTH, sources, table
 from .report import backfill_report
 
@@ -139,3 +140,25 @@ def report_archive_drift(spark: SparkSession, source_dir: str, start="2023-01-01
     months = month_range(start, end)
     archived = table(spark, source_dir, "report_archive").where(F.col("Mois").between(months[0], months[-1]))
     return analysis.archive_drift(backfill_report(spark, source_dir, start, end), archived)
+
+
+def household_card_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest card each household held at every sale on a loyalty card."""
+    return card_history.card_at_sale(table(spark, source_dir, "trx_header"), table(spark, source_dir, "loyalty_card"))
+
+
+def incremental_retention(spark: SparkSession, source_dir: str, start="2023-01-01", end="2024-12-01", first_load="2024-10-01",
+                          countries=DEFAULT_COUNTRIES, store: str | None = None) -> DataFrame:
+    """Stable, gained and lost households of a month range, kept up to date load by load.
+
+    The first load takes in all that landed before ``first_load``, each later one a month of landed sales.
+    Pass the same ``store`` again to add only what has landed since.
+    """
+    tables = sources(spark, source_dir)
+    activity = ActivityStore(spark, store or work_dir(spark, "household-activity"), resolve_profiles(countries), month_range(start, end))
+    since = None
+    for until in load_bounds(tables, dt.date.fromisoformat(str(first_load))):
+        if not activity.has(until):
+            activity.take_in(tables, since, until)
+        since = until
+    return activity.retention()

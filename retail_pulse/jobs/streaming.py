@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ..sinks.report_table import path_exists
 from ..session import work_dir
-from ..streaming import monitors
+from ..streaming import header_match, monitors
 from .common import table
 
 
@@ -57,3 +57,11 @@ def streaming_expensive_queries(spark: SparkSession, source_dir: str, state_loca
     return spark.read.parquet(result).select(
         "job_id", "execution_time_seconds", "bytes_processed", "gb_processed", "is_slow", "is_large", "cache_hit"
     )
+
+
+def streaming_header_match(spark: SparkSession, source_dir: str, state_location: str | None = None, wait_days: int = 45) -> DataFrame:
+    """Sales lines with their headers, and lines whose header did not land within the wait."""
+    result, checkpoint = _locations(spark, state_location, "header-match-stream")
+    q = header_match.start_header_match(spark, _path(source_dir, "trx_line"), _path(source_dir, "trx_header"), result, checkpoint, wait_days)
+    q.awaitTermination()
+    return spark.read.parquet(result)

@@ -48,28 +48,33 @@ def member_months(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("in_member_set")).select("Country", "label", "member_id", "Mois")
 
 
-def activity_masks(members: DataFrame, base: dt.date) -> DataFrame:
-    """Per (Country, member_id): active-month bitmasks per label (level 0) and overall (level 1).
+def label_masks(members: DataFrame, base: dt.date) -> DataFrame:
+    """One bitmask of active months per (Country, label, member_id), combined map-side.
 
-    The first aggregation reduces member rows to one mask per (country, label,
-    member) with map-side combining, so even the NULL member of anonymous sales
-    arrives as a handful of rows; the second gathers the few label masks of each
-    member and adds their union as the country-level entry.
+    Even the NULL member of anonymous sales therefore arrives as a handful of rows.
     """
-    idx = month_index(F.col("Mois"), base)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), idx)
-    chain = members.groupBy("Country", "label", "member_id").agg(F.bit_or(bit).alias("mask"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), month_index(F.col("Mois"), base))
+    return members.groupBy("Country", "label", "member_id").agg(F.bit_or(bit).alias("mask"))
+
+
+def with_country_masks(chain: DataFrame) -> DataFrame:
+    """The label masks (level 0), and their union per member as the country's (level 1)."""
     per_member = chain.groupBy("Country", "member_id").agg(
         F.collect_list(F.struct(F.lit(CHAIN_LEVEL).alias("level"), F.col("label"), F.col("mask"))).alias("parts"),
         F.bit_or("mask").alias("mask"),
     )
-    no_label = F.lit(None).cast(members.schema["label"].dataType)
+    no_label = F.lit(None).cast(chain.schema["label"].dataType)
     total = F.struct(F.lit(TOTAL_LEVEL).alias("level"), no_label.alias("label"), F.col("mask"))
     return per_member.select(
         "Country", "member_id", F.explode(F.concat(F.col("parts"), F.array(total))).alias("p")
     ).select("Country", "member_id", "p.level", "p.label", "p.mask")
 
 
+def activity_masks(members: DataFrame, base: dt.date) -> DataFrame:
+    """Per (Country, member_id): active-month bitmasks per label and overall."""
+    return with_country_masks(label_masks(members, base))
+
+
 def _window_grid(report_months: Sequence[dt.date], base: dt.date) -> Column:
     block = (1 << WINDOW_MONTHS) - 1
     cells = []
