@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_range, to_month
-from ..operators import analysis, card_history, churn, households, identity
+from ..operators import analysis, card_history, churn, households, identity, item_sales
 from ..operators.activity_store import ActivityStore, load_bounds
 from ..operators.enrich import Scope, sales_facts, scoped_lines
 from ..plans.report import assemble, attach_retention, build_parts, month_measures
 from ..plans.report import store_level_report as report_by_store
 from ..profiles import SPAIN, SPAIN_CHANNEL_RULES, resolve_profiles
 from ..session import checkpoint_dir, work_dir
+from ..sinks.report_table import path_exists
 from .common import DEFAULT_COUNTRIES, DEFAULT_MONTH, sources, table
 from .report import backfill_report
 
@@ -162,3 +163,34 @@ def incremental_retention(spark: SparkSession, source_dir: str, start="2023-01-0
             activity.take_in(tables, since, until)
         since = until
     return activity.retention()
+
+
+def household_visit_spells(spark: SparkSession, source_dir: str, max_gap: int = 90, countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """When each household bought regularly, and how long it paused in between; returns do not count."""
+    profiles = resolve_profiles(countries)
+    every_sale = Scope(None, None, tuple(p.code for p in profiles))
+    return households.visit_spells(sales_facts(sources(spark, source_dir), profiles, every_sale).where("trx_type = 'S'"), max_gap)
+
+
+def household_overlap_sketches(spark: SparkSession, source_dir: str, start="2021-01-01", end="2024-12-01",
+                               countries=DEFAULT_COUNTRIES, summaries: str | None = None) -> DataFrame:
+    """Households that any two quarters share, estimated from monthly summaries.
+
+    The summaries are written to ``summaries``; where they are there already, no sales are read.
+    """
+    location = summaries or work_dir(spark, "household-summaries")
+    if not path_exists(spark, location):
+        profiles, first, last = resolve_profiles(countries), to_month(start), to_month(end)
+        scope = Scope(first, add_months(last, 1), tuple(p.code for p in profiles))
+        households.monthly_summaries(sales_facts(sources(spark, source_dir), profiles, scope)).write.parquet(location)
+    return households.quarter_overlap(spark.read.parquet(location))
+
+
+def frequent_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items often bought together, and how strongly the others lead to each one."""
+    return item_sales.frequent_baskets(table(spark, source_dir, "trx_line"))
+
+
+def site_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a site's revenue is far from its recent level."""
+    return item_sales.site_revenue_outliers(table(spark, source_dir, "trx_line"))
