@@ -22,7 +22,7 @@ gives an empty result; other columns are not read.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,10 +36,12 @@ from .common import byte_slices, staged, texts
 LONGEST = 5
 # A-Z are lower-cased; pieces end at these marks and at line ends, words at blanks and tabs.
 MARKS = bytes.maketrans(b",;:!?\n\x0b\x0c\r\t", b"......... ")
-# Text bytes and phrase hashes handled at a time, and summary entries gathered between merges.
-TEXT_BYTES, HASHES, ENTRIES = 4 << 20, 1 << 22, 1 << 20
+# Text bytes and phrase hashes handled at a time, summary entries gathered between merges, and phrases counted before they are passed on.
+TEXT_BYTES, HASHES, ENTRIES, PHRASES = 4 << 20, 1 << 22, 1 << 20, 1 << 19
 # Phrase occurrences that a hash partition takes up, and the fewest partitions and most table bits (as powers of two).
 MASS, FEWEST, MOST_BITS = 1 << 28, 8, 28
+# Partitions of the exact count; each holds its share of the phrases that passed the table.
+PARTS = 1 << 10
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -196,34 +198,66 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     table, bits = frequent_phrases(docs, least)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
+    def known(hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - bits)
+        return (shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        found: dict[str, Counter] = defaultdict(Counter)  # by language; the empty phrase counts all words
         for language, words in stretches(batches):
+            counts = found[language]
             starts, hashes = np.flatnonzero(words.room > 0), words.hashes[words.room > 0]
-            sizes, phrases, counts = [0], [""], [int(words.new(starts, 1).sum())]
+            counts[b""] += int(words.new(starts, 1).sum())
             ids = np.zeros(len(words.codes), np.int64)  # equal for equal phrases that start there
             for size in range(1, LONGEST + 1):
                 if size > 1:
                     starts, hashes = words.longer(starts, hashes, size)
-                place = hashes >> np.uint64(64 - bits)
-                known = (table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                starts, hashes = starts[known], hashes[known]
+                let_in = known(hashes)
+                starts, hashes = starts[let_in], hashes[let_in]
                 if not len(starts):
                     break
                 keys = ids[starts] << 32 | words.codes[starts + size - 1]
                 _, first, ids[starts] = np.unique(keys, return_index=True, return_inverse=True)
-                found = np.bincount(ids[starts[words.new(starts, size)]], minlength=len(first))
-                for i in np.flatnonzero(found).tolist():
-                    at = starts[first[i]]
-                    phrases.append(b" ".join([words.distinct[c] for c in words.codes[at : at + size].tolist()]).decode())
-                counts += found[found > 0].tolist()
-                sizes += [size] * (len(phrases) - len(sizes))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(sizes), pa.string()), pa.array(sizes, pa.int32()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())],
-                names=["lang", "size", "phrase", "f"])
-
-    found = docs.mapInArrow(count, "lang string, size int, phrase string, f long")
-    return found.groupBy("lang", "size", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
+                times = np.bincount(ids[starts[words.new(starts, size)]], minlength=len(first))
+                for at, n in zip(starts[first[times > 0]].tolist(), times[times > 0].tolist()):
+                    counts[b" ".join([words.distinct[c] for c in words.codes[at : at + size].tolist()])] += n
+            if sum(map(len, found.values())) > PHRASES:
+                yield from rows(found)
+        yield from rows(found)
+
+    def rows(found: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        """Per language and partition one row, with its phrases line by line and their counts."""
+        parts = defaultdict(list)
+        for language, counts in found.items():
+            seed = xxhash.xxh32_intdigest(language)
+            for phrase in counts:
+                parts[xxhash.xxh32_intdigest(phrase, seed) % PARTS, language].append(phrase)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([part for part, _ in parts], pa.int32()), pa.array([language for _, language in parts], pa.string()),
+             pa.array([b"\n".join(phrases) for phrases in parts.values()], pa.binary()),
+             pa.array([[found[language][p] for p in phrases] for (_, language), phrases in parts.items()], pa.list_(pa.int64()))],
+            names=["part", "lang", "phrases", "counts"])
+        found.clear()
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, counts = None, Counter()
+        for batch in batches:
+            for part, language, phrases, found in zip(*(c.to_pylist() for c in batch.columns)):
+                if (part, language) != at:
+                    yield frequent(at, counts)
+                    at, counts = (part, language), Counter()
+                for phrase, n in zip(phrases.split(b"\n"), found):
+                    counts[phrase] += n
+        yield frequent(at, counts)
+
+    def frequent(at: tuple[int, str] | None, counts: Counter) -> pa.RecordBatch:
+        kept = {p: n for p, n in counts.items() if n >= least or not p}
+        return pa.RecordBatch.from_arrays(
+            [pa.array([at and at[1]] * len(kept), pa.string()), pa.array([p.count(b" ") + 1 if p else 0 for p in kept], pa.int32()),
+             pa.array(kept, pa.binary()).cast(pa.string()), pa.array(kept.values(), pa.int64())], names=["lang", "size", "phrase", "f"])
+
+    found = docs.mapInArrow(count, "part int, lang string, phrases binary, counts array<long>")
+    return found.repartition("part").sortWithinPartitions("part", "lang").mapInArrow(total, "lang string, size int, phrase string, f long")
 
 
 def scored(candidates: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
