@@ -97,7 +97,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def successors(docs: DataFrame) -> DataFrame:
     """doc_id, next_id (the next smaller doc_id; after the smallest, the largest) and n_chars."""
-    lengths = staged(docs.select("doc_id", F.length("text").alias("n_chars")), "text-lengths")
+    lengths = staged(docs.select("doc_id", F.length("text").alias("n_chars")).distinct(), "text-lengths")
     dealt = staged(lengths.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "ordered-lengths")
     largest = dealt.groupBy("part").agg(F.max("doc_id").alias("largest"))
     parts = largest.withColumn("below", F.coalesce(  # one row per partition
@@ -112,15 +112,17 @@ def edited_fingerprints(docs: DataFrame, share: int = 3) -> DataFrame:
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (the
     likeness to the edited copy and to the next document).
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     table = lexicon(docs)
     following = successors(docs).withColumn("cut", F.floor(F.col("n_chars") / share).cast("int"))
-    heads = docs.withColumnRenamed("doc_id", "next_id").join(following, "next_id").select(
-        "doc_id", "next_id", "n_chars", "cut", F.expr("substring(text, 1, cut)").alias("head"))
+    # Both joins take the documents dealt by doc_id as they are, so Spark moves the texts once.
+    heads = docs.alias("next").join(following.alias("own"), F.col("next.doc_id") == F.col("own.next_id")).select(
+        "own.doc_id", "next_id", "n_chars", "cut", F.expr("substring(text, 1, cut)").alias("head"))
     edited = docs.join(heads, "doc_id").withColumn("edited", F.expr("concat(substring(text, 1, n_chars - cut), head)"))
     prints = staged(edited.select(
         "doc_id", "next_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        subset_hashes(terms(F.col("text")), table).alias("own"), subset_hashes(terms(F.col("edited")), table).alias("changed")), "fingerprints")
+        subset_hashes(terms(F.col("text")), table).alias("own"), subset_hashes(terms(F.col("edited")), table).alias("changed"),
+    ).dropDuplicates(["doc_id"]), "fingerprints")
     others = prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("other"))
     return prints.join(others, "next_id").select(
         "doc_id", F.col("n_chars").cast("long"), "edited_sha256", written(F.col("own")).alias("fingerprint"), written(F.col("changed")).alias("edited_fingerprint"),
