@@ -233,23 +233,38 @@ def encode(docs: DataFrame, vocabulary: str, words: int = WORDS) -> DataFrame:
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, ids binary")
 
 
+def decoded(ids: pa.Array, vocabulary: str) -> pa.Array:
+    """The texts that the vocabulary's own decoder makes of the ids, special tokens included."""
+    tokens = tokenizer(vocabulary)
+    if tokens.decoder is None:  # token texts with spaces between
+        return spaced_tokens(ids, token_texts(vocabulary)).cast(pa.string())
+    return pa.array([tokens.decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids.to_pylist()], pa.string())
+
+
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Adds ``decoded``: the vocabulary's own decoder over the ids, special tokens included."""
+    """doc_id, ids and ``decoded``, the text that they stand for."""
 
     def work(batch: pa.RecordBatch) -> dict:
-        tokens = tokenizer(vocabulary)
-        if tokens.decoder is None:  # token texts with spaces between
-            out = spaced_tokens(batch["ids"], token_texts(vocabulary)).cast(pa.string())
-        else:
-            out = [tokens.decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in batch["ids"].to_pylist()]
-        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": out}
+        return {"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": decoded(batch["ids"], vocabulary)}
 
     return map_batches(encoded, work, "doc_id long, ids binary, decoded string", rows=500)
 
 
+def round_trip(docs: DataFrame, vocabulary: str, words: int = WORDS) -> DataFrame:
+    """doc_id, ids and ``decoded`` in one pass, so that each task needs a single Python worker."""
+    name = publish_lexicon(docs, vocabulary, words)
+
+    def work(batch: pa.RecordBatch) -> dict:
+        encoder = lexicon_encoder(vocabulary, SparkFiles.get(name))
+        ids = pa.array(map(encoder, texts(batch["text"])), pa.binary())
+        return {"doc_id": batch["doc_id"], "ids": ids, "decoded": decoded(ids, vocabulary)}
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, ids binary, decoded string", rows=500)
+
+
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """doc_id, n_tokens, and SHA-256 of the ids and of the decoded text."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
