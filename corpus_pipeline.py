@@ -13,7 +13,7 @@ from retail_pulse.llm.common import staged, tokenizer_file
 from retail_pulse.llm.decontamination import uncontaminated
 from retail_pulse.llm.jobs import WORD_VOCABULARY
 from retail_pulse.llm.language_id import identified
-from retail_pulse.llm.lexicon import decode, encode
+from retail_pulse.llm.lexicon import round_trip
 from retail_pulse.llm.repeated_passages import without_repeats
 from retail_pulse.llm.simhash import without_near_copies
 from retail_pulse.sources.tables import read_table
@@ -42,7 +42,7 @@ def free_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text (little-endian 32-bit integers), their number, and the digest of the text they decode to."""
     vocabulary = tokenizer_file(WORD_VOCABULARY)
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
