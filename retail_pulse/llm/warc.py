@@ -10,9 +10,13 @@ Reading yields records of any archive. Continuations may lie in other files than
 are grouped by origin identifier, put in order of their number, checked to be complete and of the stated
 length, and joined; then the chunked framing is taken off.
 
-A null page is an empty payload. Repeated rows are written each and read back as one page. A page whose
-parts are missing or do not add up to the stated length comes back without payload figures. An empty
-table writes no archives and gives an empty result.
+A record is named after its page_id and payload, so pages that share an id, or have none, stay apart as long
+as their payloads differ; rows equal in both are written each and read back as one page. A page without an id
+can be a response only where no page with an id has its payload.
+
+A null page is an empty payload. A page whose parts are missing or do not add up to the stated length, or a
+revisit from an archive that does not state it, comes back without payload figures. An empty table writes no
+archives and gives an empty result.
 """
 
 from __future__ import annotations
@@ -79,11 +83,15 @@ def record(kind: str, name: str, block: bytes, **fields) -> bytes:
     return "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def page_records(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, segment: int = SEGMENT) -> Iterator[bytes]:
-    name = f"{PAGE}{page}"
+def page_name(page: int | None, digest: str) -> str:
+    return f"{PAGE}{'' if page is None else page}:{digest}"
+
+
+def page_records(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, segment: int = SEGMENT) -> Iterator[bytes]:
+    name = page_name(page, digest)
     fields = {"WARC_Target_URI": "".join((url or name).split()), "WARC_Payload_Digest": f"sha1:{digest}"}
     if refers_to is not None:
-        yield record("revisit", name, b"", **fields, WARC_Refers_To=f"<{PAGE}{refers_to}>",
+        yield record("revisit", name, b"", **fields, WARC_Refers_To=f"<{page_name(refers_to, digest)}>",
                      WARC_Profile="http://netpreserve.org/warc/1.1/revisit/identical-payload-digest", X_Payload_Length=len(payload))
         return
     block = HTTP + chunked(payload)
@@ -122,7 +130,8 @@ def row(fields: dict[str, str], block: bytes) -> dict:
     if number:
         return found | {"segment": int(number), "total": total and int(total), "block": block}
     if found["type"] == "revisit":
-        return found | {"digest": fields["warc-payload-digest"].removeprefix("sha1:"), "bytes": int(fields["x-payload-length"])}
+        digest, length = fields.get("warc-payload-digest"), fields.get("x-payload-length")
+        return found | {"digest": digest and digest.removeprefix("sha1:"), "bytes": length and int(length)}
     payload = http_payload(block)
     return found | {"digest": payload_digest(payload), "bytes": len(payload)}
 
@@ -159,7 +168,7 @@ def write_archives(pages: DataFrame, folder: str, minimum: int = 0, segment: int
             yield pa.RecordBatch.from_pydict({"file": [name]})
 
     marked = pages.join(repeated, "sha1", "left").select(
-        "page_id", "url", "payload", "sha1", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+        "page_id", "url", "payload", "sha1", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to"))
     return staged(marked.mapInArrow(write, "file string"), "archive-files")
 
 
@@ -204,7 +213,8 @@ def reassembled(records: DataFrame) -> DataFrame:
 
 
 def page_id(name: str) -> Column:
-    return F.substring_index(name, ":", -1).cast("long")
+    """The page_id in a record's name."""
+    return F.nullif(F.element_at(F.split(name, ":"), -2), F.lit("")).cast("long")
 
 
 def archived_pages(pages: DataFrame, minimum: int = 0) -> DataFrame:

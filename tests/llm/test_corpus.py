@@ -76,13 +76,25 @@ def test_archived_pages(spark):
     assert warc.archived_pages(pages.limit(0)).count() == 0
 
 
+def test_pages_without_an_id_or_with_a_shared_one(spark):
+    rows = [(None, "u", "one"), (None, "u", "two"), (None, "u", "alone"), (7, "u", "one"), (7, "u", "two" * 40000), (8, None, "two"), (8, None, "two")]
+    found = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {(7, 3, "response", None), (7, 120000, "response", None), (8, 3, "response", None), (None, 3, "revisit", 7), (None, 3, "revisit", 8),
+                     (None, 5, "response", None)}
+
+
+def test_revisits_of_other_archives_can_be_read():
+    fields = {"warc-record-id": "<urn:uuid:1>", "warc-type": "revisit", "warc-refers-to": "<urn:uuid:0>"}
+    assert warc.row(fields, b"") == {"origin": "urn:uuid:1", "type": "revisit", "refers_to": "urn:uuid:0", "digest": None, "bytes": None}
+
+
 def test_segments_are_joined_in_order_and_checked():
     payload = bytes(range(256)) * 50
     parts = list(warc.page_records(5, None, payload, warc.payload_digest(payload), None, segment=1000))
     import io
 
     rows = [warc.row(*r) for r in warc.records(io.BytesIO(b"".join(parts)))]
-    assert {r["origin"] for r in rows} == {"urn:page:5"} and len(rows) == len(parts) > 10
+    assert {r["origin"] for r in rows} == {warc.page_name(5, warc.payload_digest(payload))} and len(rows) == len(parts) > 10
     total = rows[-1]["total"]
     random.Random(1).shuffle(rows)
     assert warc.http_payload(warc.joined(rows, total)) == payload
