@@ -65,7 +65,8 @@ def build_parts(
     dims = chain_dimension(sources)
     member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency, dims, stores)
     if facts_folder:
-        member_facts.write.partitionBy("Mois").parquet(facts_folder)
+        # Rows of a month are brought together first, in as many files as its size calls for.
+        member_facts.hint("rebalance", "Mois").write.partitionBy("Mois").parquet(facts_folder)
         member_facts = member_facts.sparkSession.read.schema(member_facts.schema).parquet(facts_folder)
         kpi_facts = member_facts.where(F.col("Mois").isin(months))
     else:

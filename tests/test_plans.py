@@ -5,9 +5,12 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from retail_pulse.functions.dates import month_range
 from retail_pulse.jobs import measures, operations, report, sales
-from retail_pulse.plans.report import report_for_months
+from retail_pulse.plans.report import build_parts, report_for_months
+from retail_pulse.profiles import resolve_profiles
 from retail_pulse.sources.tables import SalesSources
 
 
@@ -57,3 +60,10 @@ def test_only_flagged_queries_are_compared(spark, sf0001):
     """The filter stands below the exchange that removes repeated log rows."""
     plan = _plan(operations.flag_expensive_queries(spark, sf0001))
     assert plan.index("Exchange hashpartitioning(job_id") < plan.index("execution_time_seconds", plan.index("Filter"))
+
+
+def test_stored_facts_have_few_files(spark, sf0001, scratch):
+    months = month_range("2023-01-01", "2024-12-01")
+    build_parts(SalesSources.load(spark, sf0001), months, resolve_profiles(["ITA", "ESP"]), facts_folder=f"{scratch}/facts")
+    files = spark.read.parquet(f"{scratch}/facts").select(F.input_file_name().alias("file"), "Mois").distinct()
+    assert files.count() <= 2 * files.select("Mois").distinct().count()
