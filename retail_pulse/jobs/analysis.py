@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import add_months, month_range, to_month
 from ..operators import analysis, card_history, churn, households, identity, item_sales
+from ..operators import recommendations as offers
 from ..operators.activity_store import ActivityStore, load_bounds
 from ..operators.enrich import Scope, sales_facts, scoped_lines
 from ..plans.report import assemble, attach_retention, build_parts, month_measures
@@ -194,3 +195,27 @@ def frequent_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
 def site_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days on which a site's revenue is far from its recent level."""
     return item_sales.site_revenue_outliers(table(spark, source_dir, "trx_line"))
+
+
+def household_segments(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """How recently, how often and for how much each household bought in the last 12 months, each scored from 1 to 5."""
+    m, profiles = to_month(month), resolve_profiles(countries)
+    scope = Scope(add_months(m, -11), add_months(m, 1), tuple(p.code for p in profiles))
+    checkpoint_dir(spark)
+    return households.household_segments(households.household_activity(sales_facts(sources(spark, source_dir), profiles, scope)).checkpoint())
+
+
+def revenue_price_volume_bridge(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Each chain's revenue change between two years, split into price, volume, new and dropped items."""
+    m, profiles = to_month(month), resolve_profiles(countries)
+    scope = Scope(add_months(m, -23), add_months(m, 1), tuple(p.code for p in profiles))
+    return item_sales.price_volume_bridge(sales_facts(sources(spark, source_dir), profiles, scope, items=True), m)
+
+
+def household_item_recommendations(spark: SparkSession, source_dir: str, month=DEFAULT_MONTH, countries=DEFAULT_COUNTRIES) -> DataFrame:
+    """Ten items for each household that it did not buy in the last 12 months, for offers in the coming month."""
+    m, profiles = to_month(month), resolve_profiles(countries)
+    scope = Scope(add_months(m, -11), add_months(m, 1), tuple(p.code for p in profiles))
+    checkpoint_dir(spark)
+    baskets = offers.household_baskets(sales_facts(sources(spark, source_dir), profiles, scope, items=True), m).checkpoint()
+    return offers.recommendations(baskets, offers.ranked_items(baskets).checkpoint())

@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import to_month
+from ..functions.dates import add_months, in_months, to_month
 from ..operators import filters, joins
+from ..operators.clean_sales import clean_sales
 from ..profiles import (
     CARD_IDENTITY,
     DEFAULT_COUNTRY_MAPPING,
@@ -19,6 +20,8 @@ from ..profiles import (
     country_recode as recode,
 )
 from ..schemas import ECOMMERCE_LABEL, HEADER_ATTRIBUTES, LINE_COLUMNS, TRX_KEY
+from ..session import work_dir
+from ..sinks.monthly_table import replace_months
 from ..sources.tables import SITE_REVENUE_SQL, SalesSources, source_scan as scan_sources
 from ..sources.tables import parameterized_query as run_sql
 from .common import DEFAULT_MONTH, table
@@ -166,3 +169,18 @@ def parameterized_query(spark: SparkSession, source_dir: str, month=DEFAULT_MONT
     view = f"trx_line_{uuid.uuid4().hex[:8]}"
     table(spark, source_dir, "trx_line").createOrReplaceTempView(view)
     return run_sql(spark, SITE_REVENUE_SQL, {"line_table": view, "month": to_month(month), "country": country})
+
+
+def clean_sales_build(spark: SparkSession, source_dir: str, months=None, location: str | None = None) -> DataFrame:
+    """Build the cleaned sales table at ``location``, or only the given months of it; returns the whole table.
+
+    Every line is there once, with its newest header, household and chain.
+    """
+    tables, location = SalesSources.load(spark, source_dir), location or work_dir(spark, "clean-sales")
+    line, header = tables.line, tables.header
+    if months is not None:
+        sold = F.lit(False)
+        for month in map(to_month, months):
+            sold |= in_months(F.col("date_key"), month, add_months(month, 1))
+        line, header = line.where(sold), header.where(sold)
+    return replace_months(spark, clean_sales(line, header, tables.card, tables.site, tables.store), location)

@@ -72,8 +72,8 @@ def scoped_lines(line: DataFrame, scope: Scope) -> DataFrame:
     return line.where(F.col("country_key").isin(list(scope.countries)) & scope.dates(F.col("date_key")))
 
 
-def transaction_sums(lines: DataFrame, local_currency: bool = False) -> DataFrame:
-    """One row per transaction key with the exact sums the report needs."""
+def transaction_sums(lines: DataFrame, local_currency: bool = False, items: bool = False) -> DataFrame:
+    """One row per transaction key (and item, with ``items``) with the exact sums the report needs."""
     eur = euro()
     c1 = F.col("card_flag") == F.lit("1")
     promo = F.col("promo_flag") == F.lit("1")
@@ -93,6 +93,9 @@ def transaction_sums(lines: DataFrame, local_currency: bool = False) -> DataFram
             F.sum(F.when(c1, amt)).cast(_AMOUNT).alias("amt_c1"),
             F.sum(F.when(promo, amt)).cast(_AMOUNT).alias("amt_promo"),
         ]
+    if items:
+        # Items seldom repeat within a sale; dealt by sale alone, the rows stay in place for the header join.
+        return lines.repartition(*TRX_KEY).groupBy(*TRX_KEY, "item_key").agg(*aggs)
     return lines.groupBy(*TRX_KEY).agg(*aggs)
 
 
@@ -161,6 +164,7 @@ def sales_facts(
     local_currency: bool = False,
     dims: DataFrame | None = None,
     stores: bool = False,
+    items: bool = False,
 ) -> DataFrame:
     """Kept sales of the scope at (transaction, header, card) grain, with measures.
 
@@ -170,10 +174,11 @@ def sales_facts(
     Columns: the transaction key, ``Mois``, ``Country``, ``label``, ``has_header``,
     ``carded_trx``, ``rev``, ``carded_rev``, ``promo_rev``, ``qty``, ``carded_qty``,
     ``member_id``, ``in_member_set``, ``lines`` (and unconverted sums when ``local_currency``,
-    the main store's ``store_key`` and ``chain_type_key`` when ``stores``).
+    the main store's ``store_key`` and ``chain_type_key`` when ``stores``). With ``items``
+    a transaction has a row per ``item_key``, and ``carded_trx`` tells of that item's lines.
     """
     mapping = DEFAULT_COUNTRY_MAPPING if mapping is None else mapping
-    trx = transaction_sums(scoped_lines(sources.line, scope), local_currency)
+    trx = transaction_sums(scoped_lines(sources.line, scope), local_currency, items)
     if dims is None:
         dims = chain_dimension(sources)
     store = ["store_key", "chain_type_key"] if stores else []
@@ -231,4 +236,4 @@ def sales_facts(
             "carded_amt": by_country(profiles, lambda p: carded(p, "amt_c1", "amt")),
             "promo_amt": F.col("amt_promo") * w,
         })
-    return rows.select(*TRX_KEY, *store, *[expr.alias(name) for name, expr in measures.items()])
+    return rows.select(*TRX_KEY, *store, *(["item_key"] if items else []), *[expr.alias(name) for name, expr in measures.items()])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import current_window_bounds
 from ..functions.scalars import euro
-from ..schemas import TRX_KEY
+from ..schemas import TOTAL_LABEL, TRX_KEY
 
 BASELINE_DAYS = 28
 # Days per bucket of the range join; a promotion and its baseline reach into two or three.
@@ -77,3 +80,31 @@ def site_revenue_outliers(line: DataFrame, days: int = 90, least: int = 20, fact
     distance = F.abs(F.col("revenue") - F.col("typical"))
     return judged.where((distance > factor * F.col("spread")) & (distance > smallest)).select(
         "country_key", "site_key", "date_key", "revenue", "typical", "spread", F.size("recent").alias("sales_days"))
+
+
+def price_volume_bridge(facts: DataFrame, month: dt.date) -> DataFrame:
+    """Why a chain's revenue changed between the two 12-month windows: volume, price, new and dropped items.
+
+    ``facts`` holds the sales per item of both windows that end with ``month``. Items sold in both windows
+    are split into volume (at the prior price) and price; where a quantity is not positive, or the item is
+    not known, the change is ``other_effect``. The country's total adds up its chains and unnamed chains.
+    """
+    current = F.col("Mois") >= F.lit(current_window_bounds(month)[0])
+    total = lambda column, part: F.coalesce(F.sum(F.when(part, F.col(column))), F.lit(0)).cast("double")
+    items = facts.groupBy("Country", "label", "item_key").agg(
+        total("rev", ~current).alias("r0"), total("rev", current).alias("r1"),
+        total("qty", ~current).alias("q0"), total("qty", current).alias("q1"),
+        F.bool_or(~current).alias("was"), F.bool_or(current).alias("is"))
+    known, both = F.col("item_key").isNotNull(), F.col("was") & F.col("is")
+    kind = F.when(known & both & (F.col("q0") > 0) & (F.col("q1") > 0), "kept").when(known & ~F.col("was"), "new").when(known & ~F.col("is"), "dropped").otherwise("other")
+    at_prior_price = F.col("q1") * F.col("r0") / F.col("q0")
+    effects = {
+        "volume_effect": ("kept", at_prior_price - F.col("r0")), "price_effect": ("kept", F.col("r1") - at_prior_price),
+        "new_items": ("new", F.col("r1")), "dropped_items": ("dropped", -F.col("r0")), "other_effect": ("other", F.col("r1") - F.col("r0")),
+    }
+    sums = [F.coalesce(F.sum(F.when(F.col("kind") == of, effect)), F.lit(0.0)).alias(name) for name, (of, effect) in effects.items()]
+    chains = items.withColumn("kind", kind).groupBy("Country", "label").agg(
+        F.sum("r0").alias("revenue_prior"), F.sum("r1").alias("revenue_current"), *sums)
+    columns = ["revenue_prior", "revenue_current", *effects]
+    whole = chains.groupBy("Country", F.lit(TOTAL_LABEL).alias("label")).agg(*[F.sum(c).alias(c) for c in columns])
+    return chains.where("label is not null").unionByName(whole).select("Country", F.col("label").alias("Enseigne"), *columns)
