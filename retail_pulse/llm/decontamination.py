@@ -8,8 +8,9 @@ would have to start; starts that leave no room before the text's first or after
 dropped, and the rest is compared word for word.
 
 Benchmark items are joined block by block, each block small enough to send to every task, and every
-block is joined with all documents. Null and empty texts have no words. Items that are null, or have
-no words, have no windows; equal texts under several item ids each count. Repeated document rows stay.
+block is joined with all documents. Null and empty texts have no words. Items without words have no
+windows; equal texts under several item ids each count. The passages of an item without an id count as
+hits, but it cannot be listed. Repeated document rows stay.
 Extra columns are carried along only by ``uncontaminated``.
 """
 
@@ -27,7 +28,7 @@ from .common import map_batches, texts, without
 SHINGLE = 3
 SCHEMA = "doc_id long, text string, n_words long, n_hit long, hit binary, items array<string>"
 # Text bytes of the benchmark that are sent to the tasks at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 # Words are runs of 0-9, a-z and all characters beyond ASCII; A-Z are lower-cased.
 WORD_BYTES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).lower()
 
@@ -62,9 +63,9 @@ def shingles(codes: np.ndarray, size: int) -> np.ndarray:
     return np.where(np.minimum.reduce(parts) < 0, -1, key)
 
 
-def windows_of(items: list[tuple[str, str]], window: int) -> Windows:
+def windows_of(items: list[tuple[str | None, str]], window: int) -> Windows:
     codes: dict[bytes, int] = {}
-    found: dict[int, dict[tuple, set[str]]] = {}
+    found: dict[int, dict[tuple, set[str | None]]] = {}
     for item, text in items:
         ids = [codes.setdefault(w, len(codes)) for w in words_of(text)]
         size = min(window, len(ids))
@@ -73,7 +74,7 @@ def windows_of(items: list[tuple[str, str]], window: int) -> Windows:
     if len(codes) >= 1 << 21:
         raise ValueError("a block holds more different words than a shingle key can tell apart")
     return Windows(codes, {n: np.array(list(w), np.int64) for n, w in found.items()},
-                   {n: [sorted(x) for x in w.values()] for n, w in found.items()})
+                   {n: [sorted(x - {None}) for x in w.values()] for n, w in found.items()})
 
 
 def shingle_counts(docs: DataFrame, windows: Windows) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -142,10 +143,10 @@ def occurrences(codes: np.ndarray, windows: np.ndarray, index: Prefixes) -> tupl
 
 
 def blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
-    items = items.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null and text is not null")
+    items = items.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = int(total // block_bytes) + 1
-    return [items.where(F.pmod(F.xxhash64("item"), F.lit(count)) == i) for i in range(count)]
+    return [items.where(F.pmod(F.xxhash64("item", "text"), F.lit(count)) == i) for i in range(count)]
 
 
 def with_hits(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:

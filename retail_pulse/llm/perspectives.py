@@ -5,7 +5,8 @@ messages as the assistant, everyone else's as named users, system messages as th
 the character ranges to train on: the participant's own words with their end marks.
 
 A dialogue longer than ``turns_per_part`` turns is returned in consecutive parts, so no conversation,
-however long, has to fit into one task. Everything runs as DataFrame expressions.
+however long, has to fit into one task. Its first system message opens every later part as well; ``turns``
+does not count it there. Everything runs as DataFrame expressions.
 
 Exact repeats of a message (same turn, speaker and text) are one message. Messages that share a turn
 are ordered by speaker and text. A null text is empty; a null or blank role is a speaker named
@@ -62,10 +63,15 @@ def perspectives(conversations: DataFrame, turns_per_part: int = 256) -> DataFra
     dialogues = messages.groupBy("conv_id", part.alias("part")).agg(
         F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages"))
     participants = messages.where(F.col("speaker") != SYSTEM).select("conv_id", F.col("speaker").alias("perspective")).distinct()
+    openings = messages.where((F.col("speaker") == SYSTEM) & F.col("turn").isNotNull()).groupBy("conv_id").agg(
+        F.min(F.struct("turn", "speaker", "text")).alias("opening"))
+    later = (F.col("part") > F.floor(F.col("opening.turn") / turns_per_part)) | ((F.col("part") < 0) & F.col("opening").isNotNull())
+    opened = F.when(later, F.concat(F.array("opening"), F.col("messages"))).otherwise(F.col("messages"))
+    dialogues = dialogues.join(openings, "conv_id", "left").select("conv_id", "part", F.size("messages").alias("turns"), opened.alias("messages"))
     pieces = F.transform("messages", lambda m: rendered(m, F.col("perspective")))
     return (
         dialogues.join(participants, "conv_id")
-        .select("conv_id", "perspective", "part", F.size("messages").alias("turns"), pieces.alias("pieces"))
+        .select("conv_id", "perspective", "part", "turns", pieces.alias("pieces"))
         .select(
             "conv_id", "perspective", "part", "turns",
             F.array_join(F.transform("pieces", lambda p: F.concat(p["header"], p["body"])), "").alias("dialogue"),

@@ -19,7 +19,7 @@ TURNS = [
     (1, 0, "system", "Be brief.", "x"), (1, 1, "ann", "Hello 😀", "x"), (1, 2, "bob", None, "x"), (1, 3, "ann", "Bye", "x"),
     (1, 3, "ann", "Bye", "x"), (2, 0, None, "Who am I?", "x"), (2, 1, " ", "Nobody", "x"), (2, None, "cy", "When?", "x"),
     (3, 0, "system", "Nobody came.", "x"), (None, 0, "ann", "Lost", "x"),
-] + [(4, i, "ann" if i % 3 else "bob", f"line {i}", "x") for i in range(25)]
+] + [(4, i, "ann" if i % 3 else "bob", f"line {i}", "x") for i in range(25)] + [(4, 2, "system", "Now be kind.", "x"), (4, 14, "system", "Now be quick.", "x")]
 
 
 def plain_perspectives(turns, size):
@@ -30,11 +30,15 @@ def plain_perspectives(turns, size):
             seen[conv, turn // size].add((turn, name, text or ""))
         if conv is not None and name != "system":
             speakers[conv].add(name)
-    out = {}
+    out, first = {}, {}
+    for conv, turn, name, text in sorted((c, *m) for (c, _), messages in seen.items() for m in messages):
+        if name == "system":
+            first.setdefault(conv, (turn, name, text))
     for (conv, part), messages in seen.items():
+        again = [first[conv]] if conv in first and part > first[conv][0] // size else []
         for me in speakers[conv]:
             dialogue, mask = "", []
-            for _, name, text in sorted(messages):
+            for _, name, text in again + sorted(messages):
                 role = "assistant" if name == me else "system" if name == "system" else f"user name={name}"
                 dialogue += f"<|im_start|>{role}\n"
                 body = f"{text}<|im_end|>\n"
@@ -127,6 +131,13 @@ def test_top_inner_products(spark, monkeypatch):
         monkeypatch.setattr(inner_product_search, "LONGEST", longest)
         found = inner_product_search.top_k(table, F.col("vec_id") % 5 == 0, 10)
         assert {tuple(r) for r in found.collect()} == plain_top(rows, 10, 1024)
+        if queries == 20:
+            monkeypatch.setattr(inner_product_search, "HELD_BYTES", 1000)
+            monkeypatch.setattr(inner_product_search, "BLOCK", 32)
+            assert {tuple(r) for r in inner_product_search.top_k(table.union(table.where("vec_id = 5")), F.col("vec_id") % 5 == 0, 3).where(
+                "query_id = 5").collect()} == {r for r in plain_top(rows, 3, 1024) if r[0] == 5}
+    with pytest.raises(Exception, match="different numbers of components"):
+        inner_product_search.top_k(table.union(spark.createDataFrame([(500, [1.0, 2.0], 1)], table.schema)), F.col("vec_id") == 5).collect()
     few = table.where("vec_id < 6")
     assert {tuple(r) for r in inner_product_search.top_k(few, F.col("vec_id") % 5 == 0).collect()} == plain_top(rows[:6], 10, 1024)
     assert inner_product_search.top_k(table.limit(0), F.col("vec_id") % 5 == 0).count() == 0

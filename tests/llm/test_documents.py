@@ -87,7 +87,7 @@ def plain_contamination(text, items, window=10):
             for i in range(len(words) - size + 1):
                 if tuple(words[i : i + size]) == w:
                     hit |= set(range(i, i + size))
-                    named.add(str(item))
+                    named |= {str(item)} - {"None"}
     return {"n_words": len(words), "n_hit": len(hit), "n_items": len(named),
             "items_sha256": sha256(",".join(sorted(named)).encode()), "contaminated": bool(hit)}
 
@@ -97,7 +97,7 @@ def test_contamination_equals_word_by_word_search(spark, block_bytes):
     rows = documents()
     long = [t for _, t in rows if t and len(t.split()) > 40]
     items = [(1, " ".join(long[0].split()[5:30]).upper() + "!"), (2, " ".join(long[3].split()[:12])), (3, long[3]), (4, None), (5, "..."),
-             (6, "two, words"), (7, "ONE"), (8, " ".join(long[6].split()[-10:])), (9, "never seen in any document at all here now then"), (10, long[3])]
+             (6, "two, words"), (7, "ONE"), (8, " ".join(long[6].split()[-10:])), (9, "never seen in any document at all here now then"), (10, long[3]), (None, " ".join(long[2].split()[3:16])), (None, "two words"), (10, long[3])]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     found = decontamination.contamination(frame(spark, rows), benchmark, block_bytes=block_bytes)
     assert sum(r.contaminated for r in found.collect()) > 3
