@@ -4,8 +4,6 @@ approximate households, basket quantiles, identity groups and churn scores."""
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from ..operators.enrich import Scope, sales_facts, scoped_lines
 from ..plans.report import assemble, attach_retention, build_parts, month_measures
 from ..plans.report import store_level_report as report_by_store
 from ..profiles import SPAIN, SPAIN_CHANNEL_RULES, resolve_profiles
-from ..session import checkpoint_dir, work_dir
+from ..session import checkpoint_dir, remove_work_dir, work_dir
 from ..sinks.report_table import path_exists
 from .common import DEFAULT_COUNTRIES, DEFAULT_MONTH, sources, table
 from .report import backfill_report
@@ -129,12 +127,12 @@ ECOMMERCE_RULE_SETS = {"none": (), "brand": SPAIN.ecommerce_rules, "channel": SP
 
 def ecommerce_rule_impact(spark: SparkSession, source_dir: str, start="2022-01-01", end="2024-12-01") -> DataFrame:
     """Spain's monthly totals without e-commerce exclusions and under either set of them."""
-    found, months = sources(spark, source_dir), month_range(start, end)
-    totals = []
-    for name, rules in ECOMMERCE_RULE_SETS.items():
-        parts = build_parts(found, months, [replace(SPAIN, ecommerce_rules=rules)])
-        totals.append(analysis.rule_set_totals(attach_retention(parts.measures, parts.retention), name))
-    return reduce(DataFrame.unionByName, totals)
+    facts = work_dir(spark, "rule-facts")
+    try:
+        parts = build_parts(sources(spark, source_dir), month_range(start, end), [SPAIN], facts_folder=facts, rule_sets=ECOMMERCE_RULE_SETS)
+        return analysis.rule_set_totals(attach_retention(parts.measures, parts.retention)).checkpoint()
+    finally:
+        remove_work_dir(spark, facts)
 
 
 def report_archive_drift(spark: SparkSession, source_dir: str, start="2023-01-01", end="2024-12-01") -> DataFrame:

@@ -90,19 +90,22 @@ def unknown_site_audit(lines: DataFrame, site: DataFrame, store: DataFrame) -> D
 def duplicate_header_audit(header: DataFrame, lines: DataFrame) -> DataFrame:
     """Transaction keys with several header rows, and the lines they multiply.
 
-    One aggregation per key: the rows are all equal exactly when the smallest
-    and largest whole-row structs are equal.  Lines are first semi-joined to
+    A narrow count finds the repeated keys; only their headers are compared as a
+    whole.  The rows are all equal exactly when the smallest and largest
+    whole-row structs are equal.  Lines are first semi-joined to
     the repeated keys, which adaptive execution broadcasts when their measured
     size is small, so only the lines of repeated keys are counted.
     """
     others = [c for c in header.columns if c not in TRX_KEY]
     row = F.struct(*[F.col(c) for c in others])
-    per_key = header.groupBy(*TRX_KEY).agg(
+    counted = header.groupBy(*TRX_KEY).agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select(*[F.col(c).alias(f"r_{c}") for c in TRX_KEY])
+    same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"r_{c}")) for c in TRX_KEY])
+    per_key = header.join(counted, same_key, "left_semi").groupBy(*TRX_KEY).agg(
         F.count(F.lit(1)).cast("bigint").alias("header_rows"),
         F.count_distinct("card_key").cast("bigint").alias("distinct_cards"),
         F.min(row).alias("lo"),
         F.max(row).alias("hi"),
-    ).where(F.col("header_rows") >= 2)
+    )
     repeated = per_key.select(
         *TRX_KEY, "header_rows", "distinct_cards", F.col("lo").eqNullSafe(F.col("hi")).alias("exact_copies")
     )

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -165,6 +165,7 @@ def sales_facts(
     dims: DataFrame | None = None,
     stores: bool = False,
     items: bool = False,
+    rule_sets: Mapping[str, tuple] | None = None,
 ) -> DataFrame:
     """Kept sales of the scope at (transaction, header, card) grain, with measures.
 
@@ -176,6 +177,8 @@ def sales_facts(
     ``member_id``, ``in_member_set``, ``lines`` (and unconverted sums when ``local_currency``,
     the main store's ``store_key`` and ``chain_type_key`` when ``stores``). With ``items``
     a transaction has a row per ``item_key``, and ``carded_trx`` tells of that item's lines.
+    ``rule_sets`` names sets of e-commerce rules to compare in place of the profiles' own: a
+    sale then has a row for each set that keeps it, and ``Country`` holds the set's name.
     """
     mapping = DEFAULT_COUNTRY_MAPPING if mapping is None else mapping
     trx = transaction_sums(scoped_lines(sources.line, scope), local_currency, items)
@@ -186,9 +189,16 @@ def sales_facts(
                    ["site_key", "country_key"])
     trx = trx.where(by_country(profiles, lambda p: p.chain_keep(), otherwise=False))
 
+    if rule_sets:
+        profiles = [replace(p, ecommerce_rules=sum(rule_sets.values(), ())) for p in profiles]  # for their columns
     hdr = enriched_headers(sources.header, sources.card, profiles, scope)
     rows = trx.join(hdr, TRX_KEY, "left")
-    rows = rows.where(by_country(profiles, lambda p: p.header_keep(), otherwise=False))
+    if rule_sets:
+        kept = lambda rules: by_country(profiles, lambda p: replace(p, ecommerce_rules=rules).header_keep(), otherwise=False)
+        names = [F.when(kept(rules), F.lit(name)) for name, rules in rule_sets.items()]
+        rows = rows.withColumn("rule_set", F.explode(F.array_compact(F.array(*names))))
+    else:
+        rows = rows.where(by_country(profiles, lambda p: p.header_keep(), otherwise=False))
 
     has_header = F.coalesce(F.col("has_header"), F.lit(False))
     w = F.coalesce(F.col("w"), F.lit(1)).cast(_WEIGHT)
@@ -215,7 +225,7 @@ def sales_facts(
 
     measures = {
         "Mois": month_trunc(F.col("date_key")),
-        "Country": country_recode(F.col("country_key"), mapping),
+        "Country": F.col("rule_set") if rule_sets else country_recode(F.col("country_key"), mapping),
         "label": F.when(F.col("activity_type") == F.lit("ECM"), F.lit(ECOMMERCE_LABEL)).otherwise(
             F.col("chain_type_desc")
         ),

@@ -46,6 +46,7 @@ def build_parts(
     local_currency: bool = False,
     facts_folder: str | None = None,
     stores: bool = False,
+    rule_sets: Mapping[str, tuple] | None = None,
 ) -> ReportParts:
     """Facts, measures and household counts of the report months.
 
@@ -53,7 +54,8 @@ def build_parts(
     households their 23-month history as well. Over long ranges the two overlap
     almost entirely: with ``facts_folder`` the facts are computed once, written
     there by month, and both read them back. The folder belongs to the caller.
-    ``stores`` keeps each sale's main store in the facts.
+    ``stores`` keeps each sale's main store in the facts. ``rule_sets`` compares sets of e-commerce
+    rules, each in the place of a country (see ``sales_facts``).
     """
     months = sorted({to_month(m) for m in months})
     codes = tuple(p.code for p in profiles)
@@ -63,14 +65,14 @@ def build_parts(
     kpi_scope = Scope(months[0], add_months(months[-1], 1), codes, None if contiguous else tuple(months))
     member_scope = Scope(add_months(months[0], -HISTORY_MONTHS), add_months(months[-1], 1), codes)
     dims = chain_dimension(sources)
-    member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency, dims, stores)
+    member_facts = sales_facts(sources, profiles, member_scope, mapping, local_currency, dims, stores, rule_sets=rule_sets)
     if facts_folder:
         # Rows of a month are brought together first, in as many files as its size calls for.
         member_facts.hint("rebalance", "Mois").write.partitionBy("Mois").parquet(facts_folder)
         member_facts = member_facts.sparkSession.read.schema(member_facts.schema).parquet(facts_folder)
         kpi_facts = member_facts.where(F.col("Mois").isin(months))
     else:
-        kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency, dims, stores)
+        kpi_facts = sales_facts(sources, profiles, kpi_scope, mapping, local_currency, dims, stores, rule_sets=rule_sets)
     return ReportParts(kpi_facts, member_facts, measures(kpi_facts), household_retention(member_facts, months))
 
 
