@@ -67,3 +67,9 @@ def test_stored_facts_have_few_files(spark, sf0001, scratch):
     build_parts(SalesSources.load(spark, sf0001), months, resolve_profiles(["ITA", "ESP"]), facts_folder=f"{scratch}/facts")
     files = spark.read.parquet(f"{scratch}/facts").select(F.input_file_name().alias("file"), "Mois").distinct()
     assert files.count() <= 2 * files.select("Mois").distinct().count()
+
+
+def test_reload_analyses_skip_sales_that_no_slice_needs(spark, sf0001):
+    cost = _plan(operations.slice_reload_cost(spark, sf0001, "2024-06-01", "2024-06-01"))
+    assert set(re.findall(r"GreaterThanOrEqual\(date_key,([\d-]+)\)", cost)) == {"2022-07-01"}
+    assert "GreaterThanOrEqual(date_key" in _plan(operations.slices_needing_reload(spark, sf0001))
