@@ -7,7 +7,8 @@ Four kinds of evidence are combined by Bayes' rule:
 - the address suffix and the host: how often their other documents are in each language. Host shares are
   smoothed towards their suffix's, and those towards the whole corpus's.
 
-The text models are fitted on a bounded sample of documents with a declared language. The host, suffix
+The text models are fitted on a bounded sample of documents with a declared language. A declared value
+counts as a language if it has the form of a language code and at least LEAST documents. The host, suffix
 and corpus shares are summed over all documents in one grouped aggregation of their text posteriors.
 
 A document is rejected when no language is likely enough, or when it has no letters at all. Null and
@@ -30,6 +31,9 @@ from .common import map_batches, staged, texts, without
 BUCKETS = 1 << 16
 # Sampled documents per language that fit the text models.
 SAMPLE = 500
+# Documents that must declare a language before it gets a model.
+LEAST = 10
+LANGUAGE_CODE = "^[a-z]{2,3}$"
 # Trigrams that count as independent evidence, however long the text is.
 EVIDENCE = 50
 # Chance that a declaration is right, and documents' worth of weight given to the wider shares.
@@ -44,8 +48,12 @@ def trigrams(text: str) -> np.ndarray:
 
 def text_models(docs: DataFrame, sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """The declared languages and each one's trigram log-probabilities, from ``sample`` documents apiece."""
+    told = docs.where(F.col("declared").rlike(LANGUAGE_CODE) & F.col("doc_id").isNotNull()).select("doc_id", "declared")
+    sizes = told.groupBy("declared").agg(F.count("*").alias("size")).where(F.col("size") >= LEAST)
+    # A share of the ids with about four samples' worth of documents, so that picking the sample from it stays small.
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < 4 * sample / F.col("size")
     order = Window.partitionBy("declared").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("declared is not null").select("doc_id", "declared").withColumn("place", F.row_number().over(order)).where(
+    chosen = told.join(F.broadcast(sizes), "declared").where(drawn).withColumn("place", F.row_number().over(order)).where(
         F.col("place") <= sample).select(F.col("doc_id").alias("id"), "declared")
     fit = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("declared", "text")
 
