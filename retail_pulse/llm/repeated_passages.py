@@ -14,7 +14,9 @@ the corpus far enough to see which share their first LENGTH bytes. The sort is b
 
 Most samples never need a rank: one that occurs once has no repeat, and one whose whole surroundings
 occur earlier is a repeat as it stands. Repeats within one batch of documents are settled before the
-shuffle, so a passage in millions of copies reaches its bucket only once per batch. Where more than
+shuffle, so a passage in millions of copies reaches its bucket only once per batch. Of a sampled string
+with many different surroundings, a batch sends two to the string's own task, which is enough to know
+there that there are several, and deals the others out by their surroundings. Where more than
 CROWD different surroundings share a sampled string, as at the edges of a very common passage, their
 strings of LENGTH bytes are dealt out one by one instead, each to a bucket of its own.
 
@@ -42,6 +44,10 @@ REACH = LENGTH - GRAM
 CROWD = 1 << 16
 # Text bytes that are cut at a time.
 CUT_BYTES = 4 << 20
+# What is known of a sampled position before the shuffle: nothing, that it is a repeat, or that its gram has other surroundings.
+OPEN, SETTLED, SPREAD = 0, 1, 2
+# Surroundings of a gram that a batch sends to the gram's own task.
+WITNESSES = 2
 BASE = 0x9E3779B97F4A7C15
 RANDOM = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -103,7 +109,7 @@ def repeats(new: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def sampled_positions(docs: DataFrame) -> DataFrame:
-    """One row per sampled position: gram, around, doc_id, at, and whether it is settled as a repeat.
+    """One row per sampled position: gram, around, doc_id, at, and what is known of it.
 
     Settled rows get a gram of their own, so that they spread evenly over the tasks.
     """
@@ -114,13 +120,17 @@ def sampled_positions(docs: DataFrame) -> DataFrame:
         at, gram, around = (np.concatenate([f[i] for f in found]) for i in range(3))
         order = np.lexsort((at, doc, around, gram))
         doc, at, gram, around = doc[order], at[order], gram[order], around[order]
-        settled = repeats(run_starts(gram, around), doc, at)
+        key, surroundings = run_starts(gram), run_starts(gram, around)
+        settled = repeats(surroundings, doc, at)
+        place = np.cumsum(surroundings)
+        place -= np.maximum.accumulate(np.where(key, place, 0))  # of the surroundings within their gram
+        known = np.where(settled, SETTLED, np.where(place >= WITNESSES, SPREAD, OPEN)).astype(np.int8)
         gram[settled] = mixed(doc[settled].astype(np.uint64) * np.uint64(BASE) + at[settled].astype(np.uint64))
         return {"gram": gram.view(np.int64), "around": np.where(settled, 0, around).view(np.int64),
-                "doc_id": doc, "at": at.astype(np.int32), "settled": settled}
+                "doc_id": doc, "at": at.astype(np.int32), "known": known}
 
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    return map_batches(docs, work, "gram long, around long, doc_id long, at int, settled boolean", rows=4000)
+    return map_batches(docs, work, "gram long, around long, doc_id long, at int, known byte", rows=4000)
 
 
 def sorted_out(positions: DataFrame) -> DataFrame:
@@ -137,16 +147,17 @@ def sorted_out(positions: DataFrame) -> DataFrame:
                 continue
             names = ("gram", "around", "doc_id", "at")
             gram, around, doc, at = (batch[c].to_numpy() for c in names)
-            settled = batch["settled"].to_numpy(zero_copy_only=False)
+            known = batch["known"].to_numpy()
             single = True
             if waiting:
                 row, single = waiting
                 gram, around, doc, at = (np.concatenate([[x], c]).astype(c.dtype) for x, c in zip(row, (gram, around, doc, at)))
-                settled = np.concatenate([[False], settled])
+                known = np.concatenate([[OPEN], known])
+            settled = known == SETTLED
             key, surroundings = run_starts(gram) | settled, run_starts(gram, around) | settled
             repeated = settled | repeats(surroundings, doc, at)
             group = np.cumsum(key) - 1
-            several = np.bincount(group, surroundings) > 1
+            several = (np.bincount(group, surroundings) > 1) | (np.bincount(group, known == SPREAD) > 0)
             several[0] |= not single
             disputed = surroundings & several[group] & ~settled
             if waiting and not single:
@@ -157,7 +168,7 @@ def sorted_out(positions: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": doc[out], "at": at[out], "gram": pa.array(gram[out], pa.int64(), mask=~disputed[out])})
 
-    dealt = positions.repartition("gram").sortWithinPartitions("gram", "around", "doc_id", "at")
+    dealt = positions.repartition("gram", F.when(F.col("known") == SPREAD, F.col("around"))).sortWithinPartitions("gram", "around", "doc_id", "at")
     return dealt.mapInArrow(work, "doc_id long, at int, gram long")
 
 

@@ -6,7 +6,8 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
-from rows import documents, frame
+from pyspark.sql import functions as F
+from rows import documents, frame, words
 from tokenizers import Tokenizer
 
 from retail_pulse.llm import decontamination, lexicon, repeated_passages, simhash, token_records
@@ -221,6 +222,17 @@ def test_removed_passages_equal_exhaustive_search(spark, seed, crowd):
     assert found == expected
 
 
+def test_a_string_in_most_documents_is_spread_over_the_tasks(spark):
+    """One passage between different words in every document: its sampled strings do not meet in one task."""
+    rng = random.Random(3)
+    passage = " ".join(words(rng, 40))
+    rows = [(i, f"{i * 7919} {passage} {i * 104729}") for i in range(400)]
+    positions = repeated_passages.sampled_positions(frame(spark, rows))
+    own_task = positions.where(F.col("known") == repeated_passages.OPEN).groupBy("gram").count()
+    assert own_task.agg(F.max("count")).first()[0] <= 2 * 5  # two from each of the five batches
+    assert by_id(repeated_passages.removal_digests(frame(spark, rows))) == plain_removal(rows)
+
+
 def test_cut_documents_keep_their_columns(spark):
     rows = documents()
     docs = frame(spark, rows).selectExpr("doc_id", "text", "low", "length(text) as n_chars")
