@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -93,24 +94,44 @@ def plain_contamination(text, items, window=10):
             "items_sha256": sha256(",".join(sorted(named)).encode()), "contaminated": bool(hit)}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
-def test_contamination_equals_word_by_word_search(spark, block_bytes):
+@pytest.mark.parametrize("most_bits", [28, 15])
+def test_contamination_equals_word_by_word_search(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(decontamination, "MOST_BITS", most_bits)
     rows = documents()
     long = [t for _, t in rows if t and len(t.split()) > 40]
     items = [(1, " ".join(long[0].split()[5:30]).upper() + "!"), (2, " ".join(long[3].split()[:12])), (3, long[3]), (4, None), (5, "..."),
              (6, "two, words"), (7, "ONE"), (8, " ".join(long[6].split()[-10:])), (9, "never seen in any document at all here now then"), (10, long[3]), (None, " ".join(long[2].split()[3:16])), (None, "two words"), (10, long[3])]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
-    found = decontamination.contamination(frame(spark, rows), benchmark, block_bytes=block_bytes)
+    found = decontamination.contamination(frame(spark, rows), benchmark)
     assert sum(r.contaminated for r in found.collect()) > 3
     expected = {i: plain_contamination(t, items) for i, t in rows}
-    if block_bytes == 1 << 20:
-        digests = by_id(decontamination.contamination_digests(frame(spark, rows), benchmark))
-        assert {i: {k: r[k] for k in expected[i]} for i, r in digests.items()} == expected
+    digests = by_id(decontamination.contamination_digests(frame(spark, rows), benchmark))
+    assert {i: {k: r[k] for k in expected[i]} for i, r in digests.items()} == expected
     assert {i: (r["n_hit"], len(r["items"])) for i, r in by_id(found).items()} == {i: (e["n_hit"], e["n_items"]) for i, e in expected.items()}
     kept = {r.doc_id for r in decontamination.uncontaminated(frame(spark, rows), benchmark).collect()}
     assert kept == {i for i, e in expected.items() if not e["contaminated"]}
 
 
+def test_words_of_long_texts_are_hashed_piece_by_piece(monkeypatch):
+    texts = pa.array(["x", "One two,three", None, "", "two three ONE\ttwo", "é" * 9000 + " two", "  "] + [t for _, t in documents()])[1:]
+    whole = decontamination.words_of(texts)
+    monkeypatch.setattr(decontamination, "SLICE_BYTES", 7)
+    pieces = decontamination.words_of(texts)
+    assert (whole.hashes == pieces.hashes).all()
+    found = [whole.joined(i, i + 1) for i in range(len(whole.starts))]
+    assert found[:8] == ["one", "two", "three", "two", "three", "one", "two", "é" * 9000]
+    assert len(set(whole.hashes.tolist())) == len(set(found)) == len(set(zip(whole.hashes.tolist(), found)))
+
+
+def test_contamination_of_a_very_long_text(spark):
+    rng = random.Random(15)
+    item, filler = " ".join(words(rng, 12)), " ".join(words(rng, 1000)) + "\n"
+    docs = spark.createDataFrame([(1, filler * 2000 + item + " " + filler * 1000), (2, "x" * (20 << 20))], "doc_id long, text string")
+    found = by_id(decontamination.contamination(docs, spark.createDataFrame([("q", item)], "item_id string, text string")))
+    assert (found[1]["n_words"], found[1]["n_hit"], found[1]["items"]) == (3000 * 1000 + 12, 12, ["q"])
+    assert (found[2]["n_words"], found[2]["n_hit"]) == (1, 0)
+
+
 def test_contamination_without_a_benchmark(spark):
     found = decontamination.contamination(frame(spark, documents()), spark.createDataFrame([], "item_id long, text string"))
     assert not any(r.contaminated for r in found.collect())
