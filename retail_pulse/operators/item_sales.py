@@ -60,9 +60,9 @@ def frequent_baskets(line: DataFrame, share: float = 0.0001, least: int = 5) ->
 
 def median(values: Column) -> Column:
     """The middle of an array's values; of an even number the mean of the middle two."""
-    ordered, size = F.array_sort(values), F.size(values)
-    low, high = F.floor((size - 1) / 2).cast("int"), F.floor(size / 2).cast("int")
-    return (F.get(ordered, low) + F.get(ordered, high)) / 2
+    at = lambda ordered, place: F.get(ordered, F.floor(place / 2).cast("int"))
+    middle = lambda ordered: (at(ordered, F.size(ordered) - 1) + at(ordered, F.size(ordered))) / 2
+    return F.transform(F.array(F.sort_array(values)), middle)[0]
 
 
 def site_revenue_outliers(line: DataFrame, days: int = 90, least: int = 20, factor: float = 8.0, smallest: float = 0.01) -> DataFrame:
@@ -75,8 +75,9 @@ def site_revenue_outliers(line: DataFrame, days: int = 90, least: int = 20, fact
     daily = line.where("country_key is not null and site_key is not null").groupBy("country_key", "site_key", "date_key").agg(revenue).where("revenue is not null")
     before = Window.partitionBy("country_key", "site_key").orderBy(F.unix_date("date_key")).rangeBetween(-days, -1)
     judged = daily.withColumn("recent", F.collect_list("revenue").over(before)).where(F.size("recent") >= least)
-    judged = judged.withColumn("typical", median(F.col("recent")))
-    judged = judged.withColumn("spread", median(F.transform("recent", lambda x: F.abs(x - F.col("typical")))))
+    level = lambda typical: F.struct(typical.alias("typical"), median(F.transform("recent", lambda x: F.abs(x - typical))).alias("spread"))
+    # As columns added in turn, Spark would put the median's whole expression in place of its name, and sort once per value.
+    judged = judged.select("*", F.inline(F.transform(F.array(median(F.col("recent"))), level)))
     distance = F.abs(F.col("revenue") - F.col("typical"))
     return judged.where((distance > factor * F.col("spread")) & (distance > smallest)).select(
         "country_key", "site_key", "date_key", "revenue", "typical", "spread", F.size("recent").alias("sales_days"))

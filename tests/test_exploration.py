@@ -86,6 +86,8 @@ def test_unusual_revenue_days(spark):
             if abs(float(amount) - typical) > max(8 * spread, 0.01):
                 expected.add(("ITA", site, first + dt.timedelta(days=day), float(amount), typical, spread, len(recent)))
     assert {tuple(r) for r in item_sales.site_revenue_outliers(line).collect()} == expected and len(expected) >= 2
+    plan = item_sales.site_revenue_outliers(line)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") == 2 and "array_sort(" not in plan  # one sort for each of a day's two medians
 
 
 def test_spells_of_regular_buying(spark):
