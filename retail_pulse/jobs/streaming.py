@@ -62,6 +62,6 @@ def streaming_expensive_queries(spark: SparkSession, source_dir: str, state_loca
 def streaming_header_match(spark: SparkSession, source_dir: str, state_location: str | None = None, wait_days: int = 45) -> DataFrame:
     """Sales lines with their headers, and lines whose header did not land within the wait."""
     result, checkpoint = _locations(spark, state_location, "header-match-stream")
-    q = header_match.start_header_match(spark, _path(source_dir, "trx_line"), _path(source_dir, "trx_header"), result, checkpoint, wait_days)
+    q = header_match.start_header_match(spark, _path(source_dir, "trx_line"), _path(source_dir, "trx_header"), f"{checkpoint}-landed", result, checkpoint, wait_days)
     q.awaitTermination()
-    return spark.read.parquet(result)
+    return spark.read.parquet(result).select(*header_match.PAIR_COLUMNS)

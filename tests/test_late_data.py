@@ -67,6 +67,21 @@ def test_streamed_header_match_equals_the_batch_match_and_survives_restarts(spar
     assert streaming.streaming_header_match(spark, scratch, state).count() == found.count()
 
 
+def test_a_line_that_lands_behind_the_others_still_meets_its_header(spark, scratch):
+    at = lambda day: dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
+    loads = [([("x", at(300))], [("a", at(0)), ("x", at(300))]), ([("a", at(10)), ("b", at(20))], [("x", at(310))]), ([("y", at(320))], [("y", at(370))])]
+    for turn, load in enumerate(loads):
+        for name, rows in zip(("trx_line", "trx_header"), load):
+            schema = SOURCE_SCHEMAS[name]
+            known = {"country_key": "ITA", "date_key": at(0).date(), "site_key": "1", "trx_type": "S", "rec_src": "POS"}
+            df = spark.createDataFrame([tuple((known | {"trx_key": key, "load_ts": ts}).get(c) for c in schema.names) for key, ts in rows], schema)
+            df.coalesce(1).write.mode("append").parquet(os.path.join(scratch, f"{name}.parquet"))
+        found = streaming.streaming_header_match(spark, scratch, os.path.join(scratch, "state"))
+        expected = [("x", at(300))], [("a", at(0)), ("b", None), ("x", at(300)), ("x", at(310))], [("a", at(0)), ("b", None), ("x", at(300)), ("x", at(310))]
+        assert sorted((r.trx_key, r.header_load_ts) for r in found.collect()) == expected[turn]
+    assert not os.path.exists(os.path.join(scratch, "state", "checkpoint", "state"))  # no waiting row is held in memory
+
+
 def test_newest_card_at_each_sale(spark):
     rng = random.Random(4)
     day = lambda: rng.choice([None, *(dt.date(2024, 1, 1) + dt.timedelta(days=d) for d in range(12))])
