@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from retail_pulse.functions.dates import add_months, month_range
 from retail_pulse.jobs import analysis, streaming
+from retail_pulse.operators import activity_store
 from retail_pulse.operators.activity_store import RETENTION, ActivityStore, landed
 from retail_pulse.operators.card_history import card_at_sale
+from retail_pulse.operators.retention import label_masks
 from retail_pulse.plans.report import build_parts
 from retail_pulse.profiles import resolve_profiles
 from retail_pulse.schemas import SOURCE_SCHEMAS, TRX_KEY
@@ -39,6 +41,19 @@ def test_activity_kept_by_load_equals_one_computation(spark, sf0001, scratch, fi
     assert _rows(activity.retention()) == expected  # a repeated load changes nothing
 
 
+def test_loads_do_not_send_headers_or_cards_to_the_driver(spark, sf0001, scratch, monkeypatch):
+    plans = []
+
+    def masks(members, base):
+        plans.append(members._jdf.queryExecution().executedPlan().toString())
+        return label_masks(members, base)
+
+    monkeypatch.setattr(activity_store, "label_masks", masks)
+    analysis.incremental_retention(spark, sf0001, first_load="2025-02-01", store=os.path.join(scratch, "activity"))
+    joins = [step for plan in plans for step in plan.splitlines() if "BroadcastHashJoin" in step]
+    assert plans and not [step for step in joins if "LeftSemi" in step or "card_key" in step]
+
+
 def test_later_loads_scan_only_what_has_landed_since(spark, sf0001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     rows = landed(SalesSources.load(spark, sf0001).line, dt.date(2024, 11, 1), dt.date(2024, 12, 1))
