@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import audits
 from ..schemas import LINE_COLUMNS
 from ..session import work_dir
+from ..sinks.report_table import path_exists
 from .common import table
 
 CLEAN = "clean"
@@ -15,14 +16,18 @@ QUARANTINED = "quarantined"
 
 
 def line_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Validate every sales line in one pass: clean lines go to ``<target>/status=clean``
+    """Validate every sales line: clean lines go to ``<target>/status=clean``
     (the validated table), failing lines with their reasons to
-    ``<target>/status=quarantined``.  Returns one row per (quarantined line, reason)."""
+    ``<target>/status=quarantined``.  Returns one row per (quarantined line, reason).
+
+    Each status is written by itself: one write laid out by status would sort all lines by it first."""
     location = target or work_dir(spark, "line-validation")
+    if path_exists(spark, location):
+        raise FileExistsError(f"{location} exists already")
     tagged = audits.with_quarantine_reasons(table(spark, source_dir, "trx_line"))
-    status = F.when(F.col("reasons") == F.lit(""), F.lit(CLEAN)).otherwise(F.lit(QUARANTINED))
-    tagged.select("*", status.alias("status")).write.mode("errorifexists").partitionBy("status").parquet(location)
-    validated = spark.read.schema(tagged.withColumn("status", status).schema).parquet(location)
+    for status, lines in ((CLEAN, F.col("reasons") == F.lit("")), (QUARANTINED, F.col("reasons") != F.lit(""))):
+        tagged.where(lines).write.parquet(f"{location}/status={status}")
+    validated = spark.read.schema(tagged.withColumn("status", F.lit(CLEAN)).schema).parquet(location)
     return validated.where(F.col("status") == QUARANTINED).select(
         *LINE_COLUMNS, F.explode(F.split("reasons", ",")).alias("reason"), "reasons"
     )

@@ -1,6 +1,7 @@
 """Loads that fail midway, either overwrite mode, months without sales, and long spans of months."""
 
 import datetime as dt
+import os
 
 import pytest
 import tiny
@@ -85,3 +86,12 @@ def test_staged_slice_is_loaded_and_dropped(spark, tiny_dir, scratch):
     loaded = report.stage_result(spark, tiny_dir, target=f"{scratch}/report", suffix="fixed")
     assert loaded.count() == 3 == sink.read_report(spark, f"{scratch}/report").count()
     assert not spark.catalog.tableExists("report_staging.temp_data_ITA_20240601_fixed")
+
+
+def test_validated_lines_are_written_without_sorting_them(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.delattr("pyspark.sql.readwriter.DataFrameWriter.partitionBy")  # it would sort all lines by status
+    target = os.path.join(scratch, "validated")
+    found = audits.line_quarantine(spark, sf0001, target)
+    written = {status: spark.read.parquet(f"{target}/status={status}") for status in ("clean", "quarantined")}
+    assert sum(df.count() for df in written.values()) == spark.read.parquet(f"{sf0001}/trx_line.parquet").count()
+    assert written["clean"].where("reasons != ''").isEmpty() and found.select("reasons").distinct().count() > 1
