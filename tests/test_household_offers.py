@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from retail_pulse.jobs import sales
-from retail_pulse.operators import households, item_sales, recommendations
+from retail_pulse.operators import enrich, households, item_sales, recommendations
 
 JUNE = dt.date(2024, 6, 1)
 FACTS = ("Country string, label string, member_id string, in_member_set boolean, Mois date, trx_type string, item_key string, "
@@ -109,3 +109,9 @@ def test_single_months_of_the_cleaned_table_can_be_replaced(spark, sf0001, scrat
     again = sales.clean_sales_build(spark, sf0001, ["2024-03-01", "2023-11-01"], location)
     assert {m for m, names in stamp().items() if names != files[m]} == {dt.date(2024, 3, 1), dt.date(2023, 11, 1)}
     assert {tuple(r) for r in again.groupBy(F.trunc("date_key", "month").alias("m")).count().collect()} >= {tuple(r) for r in before}
+
+
+def test_tasks_that_sum_items_grow_in_number_with_the_lines(spark, sf0001, monkeypatch):
+    lines = spark.read.parquet(f"{sf0001}/trx_line.parquet")
+    monkeypatch.setattr(enrich, "LINES_PER_TASK", 100)
+    assert enrich.transaction_sums(lines, items=True).rdd.getNumPartitions() == lines.count() // 100 + 1
