@@ -15,6 +15,8 @@ from ..schemas import TOTAL_LABEL, TRX_KEY
 BASELINE_DAYS = 28
 # Days per bucket of the range join; a promotion and its baseline reach into two or three.
 BUCKET_DAYS = 32
+# Baskets that one task mines for frequent sets; its trees are held in memory.
+BASKETS_PER_TASK = 50_000
 
 
 def promotion_uplift(line: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -46,7 +48,8 @@ def frequent_baskets(line: DataFrame, share: float = 0.0001, least: int = 5) ->
     baskets = items.groupBy(*TRX_KEY).agg(F.collect_set("item_key").alias("items")).select("items")
     n = baskets.count()
     needed = max(least, -int(-share * n // 1))
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(n, 1)), minConfidence=1.0).fit(baskets)
+    tasks = n // BASKETS_PER_TASK + 1
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(n, 1)), minConfidence=1.0, numPartitions=tasks).fit(baskets.repartition(tasks))
     sets = model.freqItemsets.where(F.col("freq") >= needed).select(F.array_sort("items").alias("items"), "freq")
     rules = sets.where(F.size("items") > 1).select("items", F.explode("items").alias("consequent"), F.col("freq").alias("baskets")).select(
         F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "baskets")

@@ -70,6 +70,15 @@ def test_rules_equal_exhaustive_counts(spark):
     assert {(tuple(r.antecedent), r.consequent): tuple(r)[2:] for r in found} == expected and len(expected) > 20
 
 
+def test_baskets_are_mined_in_tasks_of_bounded_size(spark, monkeypatch):
+    settings, mine = [], item_sales.FPGrowth
+    monkeypatch.setattr(item_sales, "FPGrowth", lambda **given: settings.append(given) or mine(**given))
+    monkeypatch.setattr(item_sales, "BASKETS_PER_TASK", 10)
+    rows = [("ITA", dt.date(2024, 1, 1), "1", str(i), "S", "POS", item) for i in range(45) for item in "ab"]
+    found = item_sales.frequent_baskets(spark.createDataFrame(rows, f"{KEY}, item_key string")).collect()
+    assert settings[0]["numPartitions"] == 5 and [r.baskets for r in found] == [45, 45]
+
+
 def test_unusual_revenue_days(spark):
     rng = random.Random(4)
     first = dt.date(2024, 1, 1)
